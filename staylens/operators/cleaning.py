@@ -96,8 +96,10 @@ def flag_invalid(df: DataFrame) -> DataFrame:
     )
 
 
-def _listing_common(df: DataFrame, price_expr, dates, geo, text, zero_fill) -> DataFrame:
-    empty = set(all_null_columns(df))
+def _listing_common(
+    df: DataFrame, price_expr, dates, geo, text, zero_fill, drop_empty_columns=True
+) -> DataFrame:
+    empty = set(all_null_columns(df)) if drop_empty_columns else set()
     if "price" in df.columns:
         df = _with_after(df, "price_clean", price_expr(F.col("price")), "price")
     else:
@@ -112,10 +114,12 @@ def _listing_common(df: DataFrame, price_expr, dates, geo, text, zero_fill) -> D
     return df.drop(*[c for c in empty if c not in keep])
 
 
-def clean_listings_detailed(df: DataFrame) -> DataFrame:
+def clean_listings_detailed(df: DataFrame, drop_empty_columns: bool = True) -> DataFrame:
     """Detailed listings: price text parsed into ``price_clean``, four date
     columns parsed, the neighbourhood title-cased, room/property/bathroom text
-    normalised, bed counts zero-filled, coordinates rounded, rows flagged."""
+    normalised, bed counts zero-filled, coordinates rounded, rows flagged.
+    Columns without any value are dropped unless ``drop_empty_columns`` is
+    false (incremental merges keep a fixed column set)."""
     return _listing_common(
         df,
         clean_price,
@@ -123,6 +127,7 @@ def clean_listings_detailed(df: DataFrame) -> DataFrame:
         geo=["neighbourhood_cleansed"],
         text=["room_type", "property_type", "bathrooms_text"],
         zero_fill=["bedrooms", "beds"],
+        drop_empty_columns=drop_empty_columns,
     )
 
 
