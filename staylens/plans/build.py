@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 from staylens.operators import cleaning, enrich, star
 from staylens.plans.context import RentalJobs
+from staylens.plans.sql_views import (
+    CALENDAR_CLEAN_VIEW,
+    LISTINGS_CLEAN_VIEW,
+    MASTER_VIEWS,
+    NEIGHBOURHOODS_CLEAN_VIEW,
+    REVIEWS_CLEAN_VIEW,
+    STAR_VIEWS,
+    SUMMARY_CLEAN_VIEW,
+)
 from staylens.sources.tables import TableStore
 
 log = logging.getLogger("staylens")
@@ -191,3 +200,79 @@ def fk_integrity(spark: SparkSession, raw_root: str) -> DataFrame:
 def unmatched_dimensions(spark: SparkSession, raw_root: str) -> DataFrame:
     j = _jobs(spark, raw_root)
     return star.unmatched_dimensions(j.dim_listing, j.dim_neighbourhood, j.neighbourhoods_clean)
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+
+CLEAN_LISTINGS_DETAILED_SQL = "WITH " + LISTINGS_CLEAN_VIEW + "\nSELECT * FROM listings_clean"
+CLEAN_LISTINGS_SUMMARY_SQL = "WITH " + SUMMARY_CLEAN_VIEW + "\nSELECT * FROM summary_clean"
+CLEAN_CALENDAR_SQL = "WITH " + CALENDAR_CLEAN_VIEW + "\nSELECT * FROM calendar_clean"
+CLEAN_REVIEWS_SQL = "WITH " + REVIEWS_CLEAN_VIEW + "\nSELECT * FROM reviews_clean"
+CLEAN_NEIGHBOURHOODS_SQL = "WITH " + NEIGHBOURHOODS_CLEAN_VIEW + "\nSELECT * FROM neighbourhoods_clean"
+
+TRANSFORM_RAW_TABLES_SQL = (
+    "WITH "
+    + ",".join([LISTINGS_CLEAN_VIEW, SUMMARY_CLEAN_VIEW])
+    + """
+SELECT 'listings_detailed_clean' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE price_clean IS NULL) AS null_price_count FROM listings_clean
+UNION ALL SELECT 'listings_summary_clean', count(*), count(*) FILTER (WHERE price_clean IS NULL) FROM summary_clean
+UNION ALL SELECT 'calendar_clean', count(*), NULL FROM calendar_days
+UNION ALL SELECT 'reviews_detailed_clean', count(*), NULL FROM reviews
+UNION ALL SELECT 'neighbourhoods_clean', count(*), NULL FROM neighbourhoods
+UNION ALL SELECT 'neighbourhoods_geo_clean', count(*), NULL FROM neighbourhood_geojson
+"""
+)
+
+REVIEW_STATS_SQL = MASTER_VIEWS + "\nSELECT * FROM review_stats"
+CALENDAR_STATS_SQL = MASTER_VIEWS + "\nSELECT * FROM calendar_stats"
+NEIGHBOURHOOD_CONTEXT_SQL = MASTER_VIEWS + "\nSELECT * FROM neighbourhood_context"
+MASTER_COVERAGE_SQL = (
+    MASTER_VIEWS
+    + """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE occupancy_rate_calc IS NULL) AS missing_occupancy,
+       count(*) FILTER (WHERE review_count_scraped IS NULL) AS missing_reviews
+FROM master
+"""
+)
+# Every column of the master except the build time.
+LISTINGS_MASTER_SQL = MASTER_VIEWS + "\nSELECT * FROM master"
+
+DIM_DATE_SQL = STAR_VIEWS + "\nSELECT * FROM dim_date"
+DIM_NEIGHBOURHOOD_SQL = STAR_VIEWS + "\nSELECT * FROM dim_neighbourhood"
+DIM_LISTING_SQL = STAR_VIEWS + "\nSELECT * FROM dim_listing"
+FACT_CALENDAR_SQL = (
+    STAR_VIEWS
+    + """
+SELECT row_number() OVER (ORDER BY listing_key NULLS FIRST, date_id NULLS FIRST, is_available NULLS FIRST,
+                                   minimum_nights NULLS FIRST, maximum_nights NULLS FIRST) AS calendar_key, *
+FROM fact_calendar_rows
+"""
+)
+FACT_REVIEWS_SQL = STAR_VIEWS + "\nSELECT * FROM fact_reviews"
+REVIEWS_TEXT_SQL = STAR_VIEWS + "\nSELECT * FROM reviews_text"
+FK_INTEGRITY_SQL = (
+    STAR_VIEWS
+    + """
+SELECT 'fact_calendar' AS fact_table, 'listing_key' AS key_column,
+       count(*) FILTER (WHERE listing_key IS NULL OR listing_key NOT IN (SELECT listing_key FROM dim_listing)) AS orphan_rows
+FROM fact_calendar_rows
+UNION ALL SELECT 'fact_calendar', 'date_id',
+       count(*) FILTER (WHERE date_id IS NULL OR date_id NOT IN (SELECT date_id FROM dim_date)) FROM fact_calendar_rows
+UNION ALL SELECT 'fact_reviews', 'listing_key',
+       count(*) FILTER (WHERE listing_key IS NULL OR listing_key NOT IN (SELECT listing_key FROM dim_listing)) FROM fact_reviews
+UNION ALL SELECT 'fact_reviews', 'date_id',
+       count(*) FILTER (WHERE date_id IS NULL OR date_id NOT IN (SELECT date_id FROM dim_date)) FROM fact_reviews
+"""
+)
+UNMATCHED_DIMENSIONS_SQL = (
+    STAR_VIEWS
+    + """
+SELECT 'listing_without_neighbourhood' AS "check", count(*) FILTER (WHERE neighbourhood_id IS NULL) AS row_count
+FROM dim_listing
+UNION ALL SELECT 'neighbourhood_without_group', count(*) FILTER (WHERE neighbourhood_group IS NULL) FROM dim_neighbourhood
+UNION ALL SELECT 'name_in_several_groups', count(*) FROM (
+  SELECT neighbourhood FROM neighbourhoods_clean GROUP BY neighbourhood
+  HAVING count(DISTINCT neighbourhood_group) >= 2)
+"""
+)

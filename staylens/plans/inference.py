@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators import stats
 from staylens.plans.context import RentalJobs
+from staylens.plans.sql_views import STAR_VIEWS
 
 # Resamples of the two bootstrap reports.
 ROOM_TYPE_REPLICATES = 10_000
@@ -121,3 +122,37 @@ def bootstrap_by_neighbourhood(
         F.lit("bottom").alias("side"), F.col("_lo").cast("int").alias("rank"), *cols
     )
     return top_rows.unionByName(bottom_rows).orderBy("side", "rank")
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+
+ROOM_TYPE_COUNTS_SQL = STAR_VIEWS + "\nSELECT room_type, count(*) AS n FROM dim_listing GROUP BY room_type"
+
+_SIZES = (
+    STAR_VIEWS
+    + """,
+sizes AS (
+  SELECT d.neighbourhood_name AS g, count(*) AS n
+  FROM dim_listing l JOIN dim_neighbourhood d ON l.neighbourhood_id = d.neighbourhood_id
+  WHERE l.has_price GROUP BY d.neighbourhood_name
+)"""
+)
+
+GROUP_SIZE_SUMMARY_SQL = (
+    _SIZES
+    + """
+SELECT count(*) AS groups, avg(n) AS mean, stddev_samp(n) AS std, min(n) AS min,
+       quantile_cont(n, 0.25) AS q25, quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q75,
+       max(n) AS max, count(*) FILTER (WHERE n < 5) AS groups_under_5
+FROM sizes
+"""
+)
+
+MIN_GROUP_FILTER_SQL = (
+    _SIZES
+    + """
+SELECT sum(n) AS rows_before, count(*) AS groups_before,
+       coalesce(sum(n) FILTER (WHERE n >= 5), 0) AS rows_after, count(*) FILTER (WHERE n >= 5) AS groups_after
+FROM sizes
+"""
+)

@@ -13,6 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.plans.sql_views import (
+    CALENDAR_CLEAN_VIEW,
+    ENRICH_VIEWS,
+    LISTINGS_CLEAN_VIEW,
+    REVIEWS_CLEAN_VIEW,
+)
 from staylens.sources.tables import RawTables, warehouse_root
 from staylens.streaming import jobs
 from staylens.streaming.tables import SnapshotTable
@@ -61,3 +67,38 @@ def stream_monthly_review_counts(spark: SparkSession, raw_root: str) -> DataFram
         _stream(spark, raw_root, "reviews"), f"{root}/table", f"{root}/checkpoint"
     )
     return jobs.read_monthly_counts(spark, f"{root}/table")
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+
+STREAM_REVIEWS_INGEST_SQL = (
+    "WITH "
+    + REVIEWS_CLEAN_VIEW
+    + """
+SELECT * FROM reviews_clean QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1
+"""
+)
+
+LISTINGS_CURRENT_UPSERT_SQL = (
+    "WITH "
+    + LISTINGS_CLEAN_VIEW
+    + """
+SELECT * FROM listings_clean QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1
+"""
+)
+STREAM_LISTING_UPSERT_SQL = LISTINGS_CURRENT_UPSERT_SQL
+
+STREAM_CALENDAR_OCCUPANCY_SQL = (
+    "WITH " + CALENDAR_CLEAN_VIEW + "," + ENRICH_VIEWS.split("neighbourhood_context AS")[0].rstrip().rstrip(",")
+    + "\nSELECT * FROM calendar_stats"
+)
+
+STREAM_MONTHLY_REVIEW_COUNTS_SQL = (
+    "WITH "
+    + REVIEWS_CLEAN_VIEW
+    + """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(DISTINCT id) AS review_count
+FROM reviews_clean WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from staylens.operators import cleaning, dedup, quality
+from staylens.plans.sql_views import round_sql
 from staylens.sources import catalog
 from staylens.sources.tables import RAW_TABLES, RawTables, TableStore
 
@@ -126,3 +127,50 @@ def run_quality_stage(raw: RawTables, store: TableStore) -> DataFrame:
 
 def data_quality_reports(spark: SparkSession, raw_root: str) -> DataFrame:
     return run_quality_stage(RawTables(spark, raw_root), TableStore(spark))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+
+EXACT_DUPLICATES_SQL = """
+SELECT id, name, latitude, longitude, 'exact' AS duplicate_type FROM listings
+WHERE id IN (SELECT id FROM listings GROUP BY id HAVING count(*) > 1)
+"""
+
+DOMAIN_VIOLATIONS_SQL = """
+WITH s AS (
+  SELECT CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+         CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude, minimum_nights
+  FROM listings_summary
+)
+SELECT 'price >= 0' AS rule, count(*) FILTER (WHERE price < 0) AS violations FROM s
+UNION ALL SELECT 'latitude in [46.0, 47.0]', count(*) FILTER (WHERE latitude < 46 OR latitude > 47) FROM s
+UNION ALL SELECT 'longitude in [6.0, 7.5]', count(*) FILTER (WHERE longitude < 6 OR longitude > 7.5) FROM s
+UNION ALL SELECT 'minimum_nights > 0', count(*) FILTER (WHERE minimum_nights <= 0) FROM s
+"""
+
+
+def _iqr_sql(col: str) -> str:
+    v = f"CAST({col} AS DOUBLE)"
+    return f"""
+SELECT '{col}' AS column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound,
+       q3 + 1.5 * (q3 - q1) AS upper_bound,
+       (SELECT count(*) FROM v_{col} WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outlier_count,
+       100.0 * (SELECT count(*) FROM v_{col} WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))
+         / (SELECT count(*) FROM v_{col}) AS outlier_rate_pct
+FROM (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v_{col})
+""", f"v_{col} AS (SELECT {v} AS x FROM listings_summary WHERE {col} IS NOT NULL AND NOT isnan({v}))"
+
+
+_IQR_PARTS = [_iqr_sql(c) for c in quality.OUTLIER_COLUMNS]
+IQR_OUTLIERS_SQL = (
+    "WITH "
+    + ", ".join(p[1] for p in _IQR_PARTS)
+    + ", raw AS ("
+    + " UNION ALL ".join(p[0] for p in _IQR_PARTS)
+    + ")\nSELECT column_name, "
+    + ", ".join(
+        f"{round_sql(c, 2)} AS {c}" for c in ("q1", "q3", "iqr", "lower_bound", "upper_bound")
+    )
+    + f", outlier_count, {round_sql('outlier_rate_pct', 2)} AS outlier_rate_pct FROM raw"
+)

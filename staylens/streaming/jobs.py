@@ -63,7 +63,8 @@ def read_ingested_reviews(spark: SparkSession, table_path: str) -> DataFrame | N
 
 # --- listings: latest version per id ---------------------------------------
 
-LATEST_FIRST = [F.col("ingested_at").desc()]
+def latest_first() -> list:
+    return [F.col("ingested_at").desc()]
 
 
 def upsert_listings(table: SnapshotTable, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def upsert_listings(table: SnapshotTable, rows: DataFrame, version: int | None =
     cleaning stage). Merging the same rows again changes nothing and the
     order of merges does not matter."""
     cleaned = cleaning.clean_listings_detailed(rows, drop_empty_columns=False)
-    return table.merge(cleaned, LATEST_FIRST, version)
+    return table.merge(cleaned, latest_first(), version)
 
 
 def upsert_listings_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
