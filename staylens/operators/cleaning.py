@@ -99,19 +99,32 @@ def flag_invalid(df: DataFrame) -> DataFrame:
 def _listing_common(
     df: DataFrame, price_expr, dates, geo, text, zero_fill, drop_empty_columns=True
 ) -> DataFrame:
+    """One projection computing every cleaned column, then the flag; the
+    all-null scan runs only when empty columns are to be dropped."""
     empty = set(all_null_columns(df)) if drop_empty_columns else set()
-    if "price" in df.columns:
-        df = _with_after(df, "price_clean", price_expr(F.col("price")), "price")
-    else:
-        df = df.withColumn("price_clean", F.lit(None).cast("double"))
-    df = _apply(df, dates, parse_iso_date)
-    df = _apply(df, geo, title_case)
-    df = _apply(df, text, normalize_text)
-    df = _apply(df, zero_fill, lambda c: F.coalesce(c, F.lit(0)))
-    df = standardize_coordinates(df)
-    df = flag_invalid(df)
+    rules = {}
+    for c in dates:
+        rules[c] = parse_iso_date
+    for c in geo:
+        rules[c] = title_case
+    for c in text:
+        rules[c] = normalize_text
+    for c in zero_fill:
+        rules[c] = lambda col: F.coalesce(col, F.lit(0))
+    for c in ("latitude", "longitude"):
+        rules[c] = lambda col: round_even(nan_to_null(col.try_cast("double")), 5)
+    out = []
+    for c in df.columns:
+        col = F.col(c)
+        out.append(rules[c](col).alias(c) if c in rules else col)
+        if c == "price":
+            out.append(price_expr(col).alias("price_clean"))
+    if "price" not in df.columns:
+        out.append(F.lit(None).cast("double").alias("price_clean"))
+    cleaned = flag_invalid(df.select(*out))
     keep = {"id", "price_clean", "flag_invalid"}
-    return df.drop(*[c for c in empty if c not in keep])
+    drop = [c for c in empty if c not in keep]
+    return cleaned.drop(*drop) if drop else cleaned
 
 
 def clean_listings_detailed(df: DataFrame, drop_empty_columns: bool = True) -> DataFrame:
@@ -131,7 +144,7 @@ def clean_listings_detailed(df: DataFrame, drop_empty_columns: bool = True) -> D
     )
 
 
-def clean_listings_summary(df: DataFrame) -> DataFrame:
+def clean_listings_summary(df: DataFrame, drop_empty_columns: bool = True) -> DataFrame:
     """Summary listings: numeric price checked (NaN becomes null), dates
     parsed, place names title-cased, room type normalised, rows flagged."""
 
@@ -149,6 +162,7 @@ def clean_listings_summary(df: DataFrame) -> DataFrame:
         geo=["neighbourhood", "neighbourhood_group"],
         text=["room_type"],
         zero_fill=["beds"],
+        drop_empty_columns=drop_empty_columns,
     )
 
 

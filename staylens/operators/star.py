@@ -3,25 +3,12 @@ availability and review facts, and their integrity checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import code_point_length, date_key
 from staylens.operators.keys import dense_keys
 
-# Upper bound on rows for which a dimension is broadcast; beyond it the
-# join falls back to a shuffle join.
-BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows``
-    rows (the check stops reading as soon as the bound is passed)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def date_range(calendar_clean: DataFrame, reviews_clean: DataFrame) -> DataFrame:
     """One row: least and greatest non-null date over calendar and reviews."""
     both = calendar_clean.select("date").unionByName(reviews_clean.select("date"))
@@ -83,14 +70,12 @@ def dim_neighbourhood(listings_clean: DataFrame, neighbourhoods_clean: DataFrame
     joined = agg.join(
         F.broadcast(hier), agg["neighbourhood_name"].eqNullSafe(hier["_name"]), "left"
     ).drop("_name")
-    keyed = dense_keys(
-        joined,
-        [
-            F.col("neighbourhood_name").asc_nulls_last(),
-            F.col("neighbourhood_group").asc_nulls_last(),
-        ],
-        "neighbourhood_id",
+    # One row per neighbourhood name and district: a bounded table, so a
+    # single ordered window numbers it.
+    order = Window.orderBy(
+        F.col("neighbourhood_name").asc_nulls_last(), F.col("neighbourhood_group").asc_nulls_last()
     )
+    keyed = joined.withColumn("neighbourhood_id", F.row_number().over(order).cast("bigint"))
     return keyed.select(
         "neighbourhood_id",
         "neighbourhood_name",
@@ -120,7 +105,8 @@ def dim_listing(listings_clean: DataFrame, dim_nb: DataFrame) -> DataFrame:
         F.col("neighbourhood_cleansed").alias("_nb"),
     )
     lookup = dim_nb.select(F.col("neighbourhood_name").alias("_name"), "neighbourhood_id")
-    out = base.join(bounded_broadcast(lookup), F.col("_nb") == F.col("_name"), "left")
+    # Adaptive execution broadcasts the lookup once its size is known.
+    out = base.join(lookup, F.col("_nb") == F.col("_name"), "left")
     return out.drop("_nb", "_name").withColumn("has_price", F.col("price_base").isNotNull())
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions import special
 from staylens.operators.keys import dense_keys, prefix_sums
-from staylens.operators.star import bounded_broadcast
 
 # --- building blocks --------------------------------------------------------
 
@@ -60,7 +59,7 @@ def k2_normality_p(n: Column, skew: Column, kurt: Column) -> Column:
     return F.when((n >= 8) & skew.isNotNull() & kurt.isNotNull(), F.exp(-(zs * zs + zk * zk) / 2.0))
 
 
-def group_summary(values: DataFrame) -> DataFrame:
+def group_summary(values: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Per group: n, mean, exact median, population skewness and excess
     kurtosis, the normality p-value, the rank sum over all groups and the
     pieces of Levene's statistic (median-centred absolute deviations)."""
@@ -79,14 +78,14 @@ def group_summary(values: DataFrame) -> DataFrame:
             F.col("n"), F.when(ok, F.col("_skew")), F.when(ok, F.col("_kurt"))
         ),
     )
-    medians = bounded_broadcast(stats.select(F.col("g").alias("_g"), F.col("median").alias("_med")))
+    medians = stats.select(F.col("g").alias("_g"), F.col("median").alias("_med"))
     dev = values.join(medians, values["g"].eqNullSafe(medians["_g"])).select(
         "g", F.abs(F.col("x") - F.col("_med")).alias("z")
     )
     lev = dev.groupBy(F.col("g").alias("_g")).agg(
         F.avg("z").alias("z_mean"), (F.var_pop("z") * F.count(F.lit(1))).alias("z_ss")
     )
-    ranks = midranks(values)
+    ranks = ranks if ranks is not None else midranks(values)
     per_value = values.groupBy("g", "x").agg(F.count(F.lit(1)).alias("_c"))
     rsum = (
         per_value.join(ranks.select("x", "midrank"), "x")
@@ -101,8 +100,9 @@ def group_summary(values: DataFrame) -> DataFrame:
 def _summaries(values: DataFrame) -> tuple[list, float, float | None]:
     """Collect the k per-group rows (bounded by the number of groups), the
     tie correction and the pooled normality p-value."""
-    summary = group_summary(values).collect()
-    ranks = midranks(values)
+    values = values.persist()
+    ranks = midranks(values).persist()
+    summary = group_summary(values, ranks).collect()
     s = ranks.agg(tie_correction(ranks)).first()[0] or 0.0
     pooled = values.agg(
         F.count(F.lit(1)).alias("n"),
@@ -110,6 +110,8 @@ def _summaries(values: DataFrame) -> tuple[list, float, float | None]:
         F.when(F.var_pop("x") > 0, F.kurtosis("x")).alias("k"),
     )
     norm = pooled.select(k2_normality_p(F.col("n"), F.col("s"), F.col("k"))).first()[0]
+    ranks.unpersist()
+    values.unpersist()
     return summary, float(s), norm
 
 
@@ -248,7 +250,7 @@ def priced(dim_listing: DataFrame) -> DataFrame:
 def neighbourhood_prices(dim_listing: DataFrame, dim_nb: DataFrame) -> DataFrame:
     """(neighbourhood name, price) of priced listings with a neighbourhood."""
     nb = dim_nb.select("neighbourhood_id", "neighbourhood_name")
-    return priced(dim_listing).join(bounded_broadcast(nb), "neighbourhood_id").select(
+    return priced(dim_listing).join(nb, "neighbourhood_id").select(
         F.col("neighbourhood_name").alias("g"), F.col("price_base").alias("x")
     )
 
@@ -257,7 +259,7 @@ def min_group_filter(values: DataFrame, min_rows: int = 5) -> DataFrame:
     """Keep the rows of groups that have at least ``min_rows`` rows."""
     sizes = values.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
     keep = sizes.where(F.col("_n") >= min_rows).select("g")
-    return values.join(bounded_broadcast(keep), "g", "left_semi")
+    return values.join(keep, "g", "left_semi")
 
 
 def min_group_report(values: DataFrame, min_rows: int = 5) -> DataFrame:

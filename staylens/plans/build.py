@@ -42,18 +42,27 @@ def _jobs(spark: SparkSession, raw_root: str, store: TableStore | None = None) -
     return RentalJobs(spark, raw_root, store)
 
 
+def _writing_jobs(spark: SparkSession, raw_root: str) -> RentalJobs:
+    """Jobs whose written tables keep every listing column with a value."""
+    return RentalJobs(spark, raw_root, drop_empty_columns=True)
+
+
 # --- cleaning stage ---------------------------------------------------------
 
 
 def clean_listings_detailed(spark: SparkSession, raw_root: str) -> DataFrame:
-    j = _jobs(spark, raw_root)
-    out = j.store.write(j.listings_clean, "listings_detailed_clean")
-    log.info("listings_detailed_clean: %d null price_clean", cleaning.null_price_count(out))
+    j = _writing_jobs(spark, raw_root)
+    out, m = j.store.write_observed(
+        j.listings_clean,
+        "listings_detailed_clean",
+        {"null_prices": F.count_if(F.col("price_clean").isNull())},
+    )
+    log.info("listings_detailed_clean: %d null price_clean", m["null_prices"])
     return out
 
 
 def clean_listings_summary(spark: SparkSession, raw_root: str) -> DataFrame:
-    j = _jobs(spark, raw_root)
+    j = _writing_jobs(spark, raw_root)
     return j.store.write(j.listings_summary_clean, "listings_summary_clean")
 
 
@@ -87,22 +96,19 @@ def run_cleaning_stage(jobs: RentalJobs) -> DataFrame:
     }
     rows = []
     for name, df in tables.items():
-        written = jobs.store.write(df, name)
-        if "price_clean" in written.columns:
-            total, nulls = written.agg(
-                F.count(F.lit(1)), F.count_if(F.col("price_clean").isNull())
-            ).first()
-        else:
-            total, nulls = written.count(), None
-        log.info("%s: %d rows written", name, total)
-        rows.append((name, total, nulls))
+        metrics = {"rows": F.count(F.lit(1))}
+        if "price_clean" in df.columns:
+            metrics["null_prices"] = F.count_if(F.col("price_clean").isNull())
+        _, m = jobs.store.write_observed(df, name, metrics)
+        log.info("%s: %d rows written", name, m["rows"])
+        rows.append((name, m["rows"], m.get("null_prices")))
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, null_price_count bigint"
     )
 
 
 def transform_raw_tables(spark: SparkSession, raw_root: str) -> DataFrame:
-    return run_cleaning_stage(_jobs(spark, raw_root))
+    return run_cleaning_stage(_writing_jobs(spark, raw_root))
 
 
 # --- enrichment stage -------------------------------------------------------
@@ -121,9 +127,16 @@ def neighbourhood_context(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def listings_master(spark: SparkSession, raw_root: str) -> DataFrame:
-    j = _jobs(spark, raw_root)
-    out = j.store.write(j.master, "listings_master")
-    cov = enrich.master_coverage(out).first()
+    j = _writing_jobs(spark, raw_root)
+    out, cov = j.store.write_observed(
+        j.master,
+        "listings_master",
+        {
+            "total_rows": F.count(F.lit(1)),
+            "missing_occupancy": F.count_if(F.col("occupancy_rate_calc").isNull()),
+            "missing_reviews": F.count_if(F.col("review_count_scraped").isNull()),
+        },
+    )
     log.info(
         "listings_master: %d rows, %d without occupancy, %d without reviews",
         cov["total_rows"],
@@ -147,8 +160,12 @@ def dim_date(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def dim_neighbourhood(spark: SparkSession, raw_root: str) -> DataFrame:
     j = _jobs(spark, raw_root)
-    out = j.store.write(j.dim_neighbourhood, "dim_neighbourhood")
-    missing = out.where(F.col("neighbourhood_group").isNull()).count()
+    out, m = j.store.write_observed(
+        j.dim_neighbourhood,
+        "dim_neighbourhood",
+        {"missing": F.count_if(F.col("neighbourhood_group").isNull())},
+    )
+    missing = m["missing"]
     if missing:
         log.warning("dim_neighbourhood: %d neighbourhoods without a district", missing)
     return out
@@ -156,19 +173,29 @@ def dim_neighbourhood(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def dim_listing(spark: SparkSession, raw_root: str) -> DataFrame:
     j = _jobs(spark, raw_root)
-    out = j.store.write(j.dim_listing, "dim_listing")
-    missing = out.where(F.col("neighbourhood_id").isNull()).count()
+    out, m = j.store.write_observed(
+        j.dim_listing, "dim_listing", {"missing": F.count_if(F.col("neighbourhood_id").isNull())}
+    )
+    missing = m["missing"]
     if missing:
         log.warning("dim_listing: %d listings without a neighbourhood", missing)
     return out
 
 
 def _warn_orphans(j: RentalJobs, fact: DataFrame, name: str) -> None:
-    for key, dim, dim_key in (
-        ("listing_key", j.dim_listing, "listing_key"),
-        ("date_id", j.dim_date, "date_id"),
-    ):
-        n = star.orphan_count(fact, key, dim, dim_key).first()[0]
+    """Log fact rows whose listing or date key has no dimension row (both
+    counts in one job); rows are kept."""
+    counts = (
+        star.orphan_count(fact, "listing_key", j.dim_listing, "listing_key")
+        .select(F.lit("listing_key").alias("key"), "orphan_rows")
+        .unionByName(
+            star.orphan_count(fact, "date_id", j.dim_date, "date_id").select(
+                F.lit("date_id").alias("key"), "orphan_rows"
+            )
+        )
+        .collect()
+    )
+    for key, n in ((r["key"], r["orphan_rows"]) for r in counts):
         if n:
             log.warning("%s: %d rows with an unknown %s", name, n, key)
 

@@ -20,19 +20,29 @@ log = logging.getLogger("staylens")
 
 
 class RentalJobs:
-    def __init__(self, spark: SparkSession, raw_root: str, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_root: str,
+        store: TableStore | None = None,
+        drop_empty_columns: bool = False,
+    ):
+        """``drop_empty_columns`` applies the clean tables' rule of dropping
+        listing columns without any value; it costs one scan and only
+        matters for jobs that keep every column (the written tables)."""
         self.spark = spark
         self.raw = RawTables(spark, raw_root)
         self.store = store or TableStore(spark)
+        self.drop_empty_columns = drop_empty_columns
 
     # --- clean layer ---
     @cached_property
     def listings_clean(self) -> DataFrame:
-        return cleaning.clean_listings_detailed(self.raw.listings)
+        return cleaning.clean_listings_detailed(self.raw.listings, self.drop_empty_columns)
 
     @cached_property
     def listings_summary_clean(self) -> DataFrame:
-        return cleaning.clean_listings_summary(self.raw.listings_summary)
+        return cleaning.clean_listings_summary(self.raw.listings_summary, self.drop_empty_columns)
 
     @cached_property
     def calendar_clean(self) -> DataFrame:

@@ -29,7 +29,15 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def _stream(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    schema = RawTables(spark, raw_root).table(table).schema
+    """The raw table as a stream: its folder of part files, or the single
+    file picked out of the raw folder by name."""
+    raw = RawTables(spark, raw_root)
+    schema = raw.table(table).schema
+    path = raw.path(table)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return jobs.file_stream(spark, path, schema)
     return jobs.file_stream(spark, raw_root, schema, file_glob=f"{table}.parquet")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 RAW_TABLES = (
     "listings",
@@ -79,6 +79,16 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def write_observed(
+        self, df: DataFrame, name: str, metrics: dict[str, Column], mode: str = "overwrite"
+    ) -> tuple[DataFrame, dict]:
+        """Write like ``write`` and compute ``metrics`` (aggregate columns)
+        during the same pass, without reading the written data again."""
+        obs = Observation(f"{name}-{uuid.uuid4().hex}")
+        observed = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+        out = self.write(observed, name, mode)
+        return out, obs.get
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -21,9 +21,13 @@ from staylens.streaming.tables import AppendOnceTable, SnapshotTable
 def file_stream(
     spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
-    """Parquet files of ``folder`` (optionally only names matching
-    ``file_glob``) as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """Parquet files anywhere under ``folder`` (optionally only names
+    matching ``file_glob``) as a stream, oldest files first."""
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+    )
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
