@@ -103,6 +103,25 @@ def round_even(c: Column | str, places: int = 0) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def rounded_mean(c: Column | str, places: int) -> Column:
+    """Aggregate: the mean rounded half to even at ``places`` decimals,
+    computed on decimals so that a mean lying exactly on a half (7.075) is
+    rounded by its exact value rather than by binary summation noise.
+    Inputs are taken at 6 decimal places."""
+    exact = F.avg(_col(c).cast("decimal(28,6)"))
+    return F.bround(exact, places).cast("double")
+
+
+def rounded_median(name: str, places: int) -> Column:
+    """Aggregate: the median (mean of the two middle values for an even
+    count) rounded half to even, computed exactly on decimals from the lower
+    and upper middle values."""
+    d = f"CAST(`{name}` AS DECIMAL(28,6))"
+    lower = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {d})")
+    upper = F.expr(f"-percentile_disc(0.5) WITHIN GROUP (ORDER BY -{d})")
+    return F.bround((lower + upper) / 2, places).cast("double")
+
+
 def safe_divide(num: Column | str, den: Column | str) -> Column:
     """Division that gives null instead of failing on a zero divisor."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

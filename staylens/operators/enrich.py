@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.columns import round_even, safe_divide
+from staylens.functions.columns import round_even, rounded_mean, rounded_median, safe_divide
 
 # Average days per month used to turn a review span into months.
 DAYS_PER_MONTH = 30.44
@@ -48,9 +48,9 @@ def neighbourhood_context(listings_clean: DataFrame) -> DataFrame:
         listings_clean.where(F.col("neighbourhood_cleansed").isNotNull())
         .groupBy("neighbourhood_cleansed")
         .agg(
-            round_even(F.median("price_clean"), 2).alias("neighbourhood_median_price"),
+            rounded_median("price_clean", 2).alias("neighbourhood_median_price"),
             F.count(F.lit(1)).alias("neighbourhood_listing_count"),
-            round_even(F.avg("review_scores_rating"), 2).alias("neighbourhood_avg_rating"),
+            rounded_mean("review_scores_rating", 2).alias("neighbourhood_avg_rating"),
         )
     )
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.columns import round_even
+from staylens.functions.columns import round_even, rounded_mean
 
 # Dashboard constants: price ceiling of the price charts, number of points on
 # the map and the scatter, and the size of the top lists.
@@ -213,8 +213,8 @@ def neighbourhood_detail(m: DataFrame) -> DataFrame:
         F.col("neighbourhood_group_cleansed").alias("region"),
     ).agg(
         F.count(F.lit(1)).alias("listings"),
-        round_even(F.avg("price_clean"), 0).alias("avg_price"),
-        round_even(F.avg("review_scores_rating"), 2).alias("avg_rating"),
+        rounded_mean("price_clean", 0).alias("avg_price"),
+        rounded_mean("review_scores_rating", 2).alias("avg_rating"),
         round_even(
             F.count_if(F.col("host_is_superhost") == "t") * 100.0 / F.count(F.lit(1)), 0
         ).alias("superhost_pct"),
@@ -255,10 +255,10 @@ def host_type_comparison(m: DataFrame) -> DataFrame:
     label = F.when(F.col("host_is_superhost") == "t", "Superhost").otherwise("Regular host")
     return rows.groupBy(label.alias("host_type")).agg(
         F.count(F.lit(1)).alias("listings"),
-        round_even(F.avg("price_clean"), 2).alias("avg_price"),
-        round_even(F.avg("review_scores_rating"), 2).alias("avg_rating"),
-        round_even(F.avg("number_of_reviews"), 2).alias("avg_reviews"),
-        round_even(F.avg("host_tenure_years"), 2).alias("avg_tenure"),
+        rounded_mean("price_clean", 2).alias("avg_price"),
+        rounded_mean("review_scores_rating", 2).alias("avg_rating"),
+        rounded_mean("number_of_reviews", 2).alias("avg_reviews"),
+        rounded_mean("host_tenure_years", 2).alias("avg_tenure"),
     )
 
 

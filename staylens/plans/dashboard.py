@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market
 from staylens.plans.context import RentalJobs
-from staylens.plans.sql_views import MASTER_VIEWS, STAR_VIEWS, round_sql
+from staylens.plans.sql_views import MASTER_VIEWS, STAR_VIEWS, round_sql, rounded_mean_sql
 
 log = logging.getLogger("staylens")
 
@@ -270,8 +270,8 @@ NEIGHBOURHOOD_DETAIL_SQL = (
     MASTER_VIEWS
     + f"""
 SELECT neighbourhood_cleansed AS neighbourhood, neighbourhood_group_cleansed AS region,
-       count(*) AS listings, {round_sql('avg(price_clean)', 0)} AS avg_price,
-       {round_sql('avg(review_scores_rating)', 2)} AS avg_rating,
+       count(*) AS listings, {rounded_mean_sql('price_clean', 0)} AS avg_price,
+       {rounded_mean_sql('review_scores_rating', 2)} AS avg_rating,
        {round_sql("count(*) FILTER (WHERE host_is_superhost = 't') * 100.0 / count(*)", 0)} AS superhost_pct
 FROM m GROUP BY neighbourhood_cleansed, neighbourhood_group_cleansed
 """
@@ -349,10 +349,10 @@ HOST_TYPE_COMPARISON_SQL = (
     MASTER_VIEWS
     + f"""
 SELECT CASE WHEN host_is_superhost = 't' THEN 'Superhost' ELSE 'Regular host' END AS host_type,
-       count(*) AS listings, {round_sql('avg(price_clean)', 2)} AS avg_price,
-       {round_sql('avg(review_scores_rating)', 2)} AS avg_rating,
-       {round_sql('avg(number_of_reviews)', 2)} AS avg_reviews,
-       {round_sql('avg(host_tenure_years)', 2)} AS avg_tenure
+       count(*) AS listings, {rounded_mean_sql('price_clean', 2)} AS avg_price,
+       {rounded_mean_sql('review_scores_rating', 2)} AS avg_rating,
+       {rounded_mean_sql('number_of_reviews', 2)} AS avg_reviews,
+       {rounded_mean_sql('host_tenure_years', 2)} AS avg_tenure
 FROM m WHERE host_is_superhost IN ('t', 'f') GROUP BY 1
 """
 )

@@ -44,6 +44,31 @@ def round_sql(x: str, places: int) -> str:
     return f"(round_even(CAST({x} AS DOUBLE) * {scale}.0, 0) / {scale}.0)"
 
 
+def rounded_mean_sql(x: str, places: int) -> str:
+    """Exact half-to-even rounded mean in integer arithmetic on values taken
+    at 6 decimals (DuckDB divides decimals into doubles)."""
+    scale = 10**places
+    num = f"(sum(CAST(round({x} * 1000000) AS HUGEINT)) * {scale})"
+    den = f"(count({x}) * 1000000)"
+    q = f"({num} // {den})"
+    r = f"({num} - {q} * {den})"
+    up = f"CASE WHEN 2 * {r} > {den} OR (2 * {r} = {den} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    return f"(CAST({q} + {up} AS DOUBLE) / {scale}.0)"
+
+
+def rounded_median_sql(x: str, places: int) -> str:
+    """Exact half-to-even rounded median from the two middle values."""
+    d = f"CAST({x} AS DECIMAL(28,6))"
+    scale = 10**places
+    both = f"(quantile_disc({d}, 0.5) - quantile_disc(-{d}, 0.5))"
+    num = f"(CAST(round({both} * 1000000) AS HUGEINT) * {scale})"
+    den = "2000000"
+    q = f"({num} // {den})"
+    r = f"({num} - {q} * {den})"
+    up = f"CASE WHEN 2 * {r} > {den} OR (2 * {r} = {den} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    return f"(CAST({q} + {up} AS DOUBLE) / {scale}.0)"
+
+
 def nan_null_sql(x: str) -> str:
     return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
 
@@ -134,9 +159,9 @@ calendar_stats AS (
 ),
 neighbourhood_context AS (
   SELECT neighbourhood_cleansed,
-         {round_sql('median(price_clean)', 2)} AS neighbourhood_median_price,
+         {rounded_median_sql('price_clean', 2)} AS neighbourhood_median_price,
          count(*) AS neighbourhood_listing_count,
-         {round_sql('avg(review_scores_rating)', 2)} AS neighbourhood_avg_rating
+         {rounded_mean_sql('review_scores_rating', 2)} AS neighbourhood_avg_rating
   FROM listings_clean WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed
 ),
 master AS (
