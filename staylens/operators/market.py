@@ -273,6 +273,22 @@ def top_hosts(m: DataFrame, n: int = TOP_N, key: str = "host_name") -> DataFrame
     )
 
 
+def host_concentration(m: DataFrame) -> DataFrame:
+    """Per district (null as a group): listings, distinct hosts, the largest
+    host's share of listings and the Herfindahl index of host shares.
+    Listings are counted per (district, host) first, then per district."""
+    per_host = m.groupBy(
+        F.col("neighbourhood_group_cleansed").alias("region"), "host_id"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n")
+    return per_host.groupBy("region").agg(
+        total.alias("listings"),
+        F.count(F.lit(1)).alias("hosts"),
+        (F.max("_n") / total).alias("top_host_share"),
+        (F.sum(F.col("_n") * F.col("_n")) / (total * total)).alias("hhi"),
+    )
+
+
 # --- distributions ----------------------------------------------------------
 
 
@@ -419,14 +435,24 @@ def review_snippet(c: Column, limit: int = SNIPPET_CHARS) -> Column:
 
 def recent_reviews(rev_text: DataFrame, m: DataFrame, n: int = 10) -> DataFrame:
     """The latest review snippets of the chosen listings (unknown dates first,
-    as a database sorting descending would put them)."""
+    as a database sorting descending would put them).
+
+    The top keys are found first on key columns only (a distributed top-k),
+    so comment texts are read back for at most ``n`` review keys instead of
+    being shuffled for every review."""
+    order = [F.col("date_id").desc_nulls_first(), F.col("review_key").asc()]
+    ids = m.select(F.col("id").alias("listing_key")).distinct()
+    keys = rev_text.select("review_key", "listing_key", "date_id").join(ids, "listing_key", "left_semi")
+    top_keys = keys.orderBy(*order).limit(n).select("review_key", "listing_key").distinct()
+    # At most n keys: a bounded broadcast.
+    candidates = rev_text.join(F.broadcast(top_keys), ["review_key", "listing_key"])
     lst = m.select(
         F.col("id").alias("_lid"),
         F.col("name").alias("listing_name"),
         F.col("neighbourhood_cleansed").alias("neighbourhood"),
     )
-    joined = rev_text.join(lst, F.col("listing_key") == F.col("_lid"))
-    top = joined.orderBy(F.col("date_id").desc_nulls_first(), F.col("review_key").asc()).limit(n)
+    joined = candidates.join(lst, F.col("listing_key") == F.col("_lid"))
+    top = joined.orderBy(*order).limit(n)
     return top.select(
         "review_key",
         "date_id",

@@ -154,10 +154,13 @@ def reviews_text(reviews_clean: DataFrame) -> DataFrame:
 
 
 def orphan_count(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Fact rows whose key is null or has no dimension row (one count row)."""
+    """Fact rows whose key is null or has no dimension row (one count row).
+    Facts are first counted per key (partial aggregation), so only distinct
+    keys take part in the anti join."""
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     keys = dim.select(F.col(dim_key).alias("_k")).distinct()
-    orphans = fact.select(key).join(keys, F.col(key) == F.col("_k"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
+    orphans = per_key.join(keys, F.col(key) == F.col("_k"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
 def fk_integrity(

@@ -117,6 +117,10 @@ def top_hosts(spark, raw_root):
     return market.top_hosts(_valid(spark, raw_root))
 
 
+def host_concentration(spark, raw_root):
+    return market.host_concentration(_valid(spark, raw_root))
+
+
 def dashboard_tables(
     jobs: RentalJobs, sel: market.ListingSelection | None = None
 ) -> dict[str, DataFrame]:
@@ -145,6 +149,7 @@ def dashboard_tables(
         "recent_reviews": market.recent_reviews(jobs.reviews_text, m),
         "host_type_comparison": market.host_type_comparison(m),
         "top_hosts": market.top_hosts(m),
+        "host_concentration": market.host_concentration(m),
     }
 
 
@@ -379,3 +384,31 @@ WHERE (CASE WHEN (SELECT count(DISTINCT room_type) FROM m WHERE room_type IN ('e
   AND (accommodates IS NULL OR accommodates BETWEEN 2 AND 4)
 """
 )
+
+RECENT_REVIEWS_SQL = (
+    STAR_VIEWS
+    + """,
+t AS (
+  SELECT review_key, listing_key, date_id,
+         regexp_replace(comments, '<br[\\s\\x{0B}\\x{85}\\p{Z}]*/?>', '\n\n', 'g') AS s
+  FROM reviews_text
+)
+SELECT t.review_key, t.date_id, m.name AS listing_name, m.neighbourhood_cleansed AS neighbourhood,
+       CASE WHEN length(t.s) > 280 THEN substring(t.s, 1, 280) || '…' ELSE t.s END AS snippet
+FROM t JOIN m ON t.listing_key = m.id
+ORDER BY t.date_id DESC NULLS FIRST, t.review_key ASC
+LIMIT 10
+"""
+)
+
+HOST_CONCENTRATION_SQL = (
+    MASTER_VIEWS
+    + """,
+per_host AS (
+  SELECT neighbourhood_group_cleansed AS region, host_id, count(*) AS n FROM m GROUP BY 1, 2
+)
+SELECT region, sum(n) AS listings, count(*) AS hosts, max(n) / sum(n) AS top_host_share,
+       sum(n * n) / (sum(n) * sum(n)) AS hhi
+FROM per_host GROUP BY region
+"""
+)

@@ -28,18 +28,46 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
+# A raw table read as fewer splits than the cluster has cores is spread over
+# the cores before per-row work when it holds more than this many bytes.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    splits than cores (a few large, unsplittable files) and it is big enough
+    for the per-row work to matter; otherwise leave the scan as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
+
+
 class RawTables:
     """Reader for raw input tables stored as ``<root>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread_small_scans: bool = True):
         self.spark = spark
         self.root = root
+        self.spread_small_scans = spread_small_scans
 
     def path(self, name: str) -> str:
         return _join(self.root, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return spread(df) if self.spread_small_scans else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:

@@ -29,6 +29,8 @@ CASES = [
     (d.review_subscores, d.REVIEW_SUBSCORES_SQL),
     (d.host_type_comparison, d.HOST_TYPE_COMPARISON_SQL),
     (d.top_hosts, d.TOP_HOSTS_SQL),
+    (d.recent_reviews, d.RECENT_REVIEWS_SQL),
+    (d.host_concentration, d.HOST_CONCENTRATION_SQL),
 ]
 
 
