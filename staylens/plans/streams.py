@@ -21,7 +21,6 @@ from staylens.plans.sql_views import (
 )
 from staylens.sources.tables import RawTables, warehouse_root
 from staylens.streaming import jobs
-from staylens.streaming.tables import SnapshotTable
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -49,7 +48,7 @@ def stream_reviews_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def listings_current_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
     root = _run_folder(spark, "listings-current")
-    table = SnapshotTable(spark, f"{root}/table", ["id"])
+    table = jobs.listings_table(spark, f"{root}/table")
     return jobs.upsert_listings(table, RawTables(spark, raw_root).listings)
 
 
@@ -58,7 +57,7 @@ def stream_listing_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
     jobs.upsert_listings_stream(
         _stream(spark, raw_root, "listings"), f"{root}/table", f"{root}/checkpoint"
     )
-    return SnapshotTable(spark, f"{root}/table", ["id"]).read()
+    return jobs.listings_table(spark, f"{root}/table").read()
 
 
 def stream_calendar_occupancy(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -118,8 +118,7 @@ def run_quality_stage(raw: RawTables, store: TableStore) -> DataFrame:
     }
     rows = []
     for name, df in reports.items():
-        path = store.write_report(df, name)
-        n = spark.read.option("header", True).csv(path).count()
+        n = store.write_report(df, name)
         log.info("quality report %s: %d rows", name, n)
         rows.append((name, n))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "listings",
@@ -126,11 +127,14 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
-    def write_report(self, df: DataFrame, name: str) -> str:
-        """Write a small report as CSV with a header, replacing an earlier one."""
+    def write_report(self, df: DataFrame, name: str) -> int:
+        """Write a small report as one CSV file with a header, replacing an
+        earlier one; returns the number of rows written."""
         path = self.path(f"reports/{name}")
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-        return path
+        obs = Observation(f"report-{name}-{uuid.uuid4().hex}")
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        return obs.get["rows"]
 
     def scratch(self, prefix: str) -> str:
         """A fresh folder name for intermediate results of one run."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.operators import cleaning
 from staylens.operators.enrich import calendar_stats
 from staylens.functions.columns import parse_iso_date, round_even, safe_divide
-from staylens.streaming.tables import AppendOnceTable, SnapshotTable
+from staylens.streaming.tables import MergeOnReadTable
 
 
 def file_stream(
@@ -48,21 +48,29 @@ def _run(query_builder, checkpoint: str, once: bool = True):
 # --- reviews: each review once, earliest version ---------------------------
 
 
+def earliest_first() -> list:
+    return [F.col("ingested_at").asc()]
+
+
+def reviews_table(spark: SparkSession, table_path: str) -> MergeOnReadTable:
+    """The clean review table: one current row per review id, its earliest."""
+    return MergeOnReadTable(spark, table_path, ["id"], earliest_first())
+
+
 def ingest_reviews_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
-    """Append each review id once to the clean review table, keeping its
-    earliest row; the review date is parsed as in the cleaning stage."""
-    spark = stream.sparkSession
-    table = AppendOnceTable(spark, table_path, ["id"])
+    """Append each micro-batch's reviews (date parsed as in the cleaning
+    stage) to the clean review table, whose reads keep each id once with its
+    earliest row; late rows are kept whatever their review date."""
+    table = reviews_table(stream.sparkSession, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(cleaning.clean_reviews(batch), [F.col("ingested_at").asc()], batch_id)
+        table.append(cleaning.clean_reviews(batch), batch_id)
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
 
 def read_ingested_reviews(spark: SparkSession, table_path: str) -> DataFrame | None:
-    stored = AppendOnceTable(spark, table_path, ["id"]).read()
-    return None if stored is None else stored.drop("batch_id")
+    return reviews_table(spark, table_path).read()
 
 
 # --- listings: latest version per id ---------------------------------------
@@ -71,22 +79,25 @@ def latest_first() -> list:
     return [F.col("ingested_at").desc()]
 
 
-def upsert_listings(table: SnapshotTable, rows: DataFrame, version: int | None = None) -> DataFrame:
-    """Merge raw listing rows into the current-listings table, keeping the
-    version with the greatest ``ingested_at`` per id (cleaned as in the
-    cleaning stage). Merging the same rows again changes nothing and the
-    order of merges does not matter."""
-    cleaned = cleaning.clean_listings_detailed(rows, drop_empty_columns=False)
-    return table.merge(cleaned, latest_first(), version)
+def listings_table(spark: SparkSession, table_path: str) -> MergeOnReadTable:
+    """The current-listings table: per id the version with the greatest
+    ``ingested_at``."""
+    return MergeOnReadTable(spark, table_path, ["id"], latest_first())
+
+
+def upsert_listings(table: MergeOnReadTable, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    """Merge raw listing rows (cleaned as in the cleaning stage) into the
+    current-listings table. Merging the same rows again changes nothing and
+    the order of merges does not matter. Returns the current table."""
+    table.append(cleaning.clean_listings_detailed(rows, drop_empty_columns=False), batch)
+    return table.read()
 
 
 def upsert_listings_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
-    spark = stream.sparkSession
-    table = SnapshotTable(spark, table_path, ["id"])
+    table = listings_table(stream.sparkSession, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            upsert_listings(table, batch, version=batch_id + 1)
+        table.append(cleaning.clean_listings_detailed(batch, drop_empty_columns=False), batch_id)
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
@@ -97,20 +108,22 @@ def upsert_listings_stream(stream: DataFrame, table_path: str, checkpoint: str,
 def occupancy_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
     """Running per-listing tracked and booked days: a stateful streaming
     aggregation (update mode) whose changed rows replace the stored ones."""
-    spark = stream.sparkSession
-    table = SnapshotTable(spark, table_path, ["listing_id"])
+    table = _replace_table(stream.sparkSession, table_path, ["listing_id"])
     counts = calendar_stats(cleaning.clean_calendar(stream)).drop("occupancy_rate_calc")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            stamped = batch.withColumn("_batch", F.lit(batch_id))
-            table.merge(stamped, [F.col("_batch").desc()], version=batch_id + 1)
+        table.append(batch, batch_id)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
 
 
+def _replace_table(spark: SparkSession, table_path: str, key: list[str]) -> MergeOnReadTable:
+    """A table of running aggregates: the row of the latest batch wins."""
+    return MergeOnReadTable(spark, table_path, key, [])
+
+
 def read_occupancy(spark: SparkSession, table_path: str) -> DataFrame | None:
-    snap = SnapshotTable(spark, table_path, ["listing_id"]).read()
+    snap = _replace_table(spark, table_path, ["listing_id"]).read()
     if snap is None:
         return None
     return snap.select(
@@ -130,8 +143,7 @@ def monthly_review_counts_stream(
     """Distinct review ids per review month. Repeated rows of an id are
     dropped by streaming deduplication; the month counts are a stateful
     aggregation whose updated rows replace the stored ones."""
-    spark = stream.sparkSession
-    table = SnapshotTable(spark, table_path, ["year", "month"])
+    table = _replace_table(stream.sparkSession, table_path, ["year", "month"])
     d = parse_iso_date(F.col("date"))
     dated = stream.select("id", F.year(d).alias("year"), F.month(d).alias("month")).where(
         F.col("year").isNotNull()
@@ -143,13 +155,11 @@ def monthly_review_counts_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            stamped = batch.withColumn("_batch", F.lit(batch_id))
-            table.merge(stamped, [F.col("_batch").desc()], version=batch_id + 1)
+        table.append(batch, batch_id)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
 
 
 def read_monthly_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    snap = SnapshotTable(spark, table_path, ["year", "month"]).read()
+    snap = _replace_table(spark, table_path, ["year", "month"]).read()
     return None if snap is None else snap.select("year", "month", "review_count")

@@ -1,15 +1,11 @@
 """Keyed tables updated by micro-batches, on plain Parquet.
 
-``SnapshotTable`` keeps each committed state of a keyed table as a numbered
-snapshot folder. A merge reads the latest snapshot, combines it with the
-incoming rows by key and writes the next snapshot; readers always see a
-complete snapshot. When a streaming micro-batch is replayed after a failure,
-its snapshot number (derived from the batch id) is the same, so the replay
-rewrites that snapshot instead of applying the batch twice.
-
-``AppendOnceTable`` is append-only: each micro-batch writes its rows under a
-partition named after the batch id, minus the keys already stored by earlier
-batches, so a replayed batch overwrites its own partition.
+``MergeOnReadTable`` stores each batch's rows as a delta partition named
+after the batch number and resolves the current row per key when it is read
+(the first row per key in a given order, later batches breaking ties).
+Writing a batch therefore costs only that batch, whatever the table size; a
+replayed batch overwrites its own partition, so it is never applied twice.
+``compact`` folds the deltas into a new base when reads get slow.
 """
 
 from __future__ import annotations
@@ -47,72 +43,74 @@ def pick_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+class MergeOnReadTable:
+    """Keyed table of deltas; ``order`` decides which row of a key is current
+    (for example latest ``ingested_at`` first, or earliest first)."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.order = list(order)
 
-    def _snapshots(self) -> list[int]:
+    def _batches(self) -> list[int]:
         out = []
-        for name in _list_dirs(self.spark, self.path):
-            if name.startswith("snapshot=") and _exists(
-                self.spark, f"{self.path}/{name}/_SUCCESS"
-            ):
+        for name in _list_dirs(self.spark, f"{self.path}/deltas"):
+            if name.startswith("batch="):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
-    def latest_version(self) -> int:
-        snaps = self._snapshots()
-        return snaps[-1] if snaps else 0
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/snapshot={v}")
-
-    def merge(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column],
-        version: int | None = None,
-    ) -> DataFrame:
-        """Combine ``rows`` with the previous snapshot keeping, per key, the
-        first row in ``order``; write it as snapshot ``version`` (default:
-        the next one). Returns the written snapshot."""
-        target = version if version is not None else self.latest_version() + 1
-        previous = [v for v in self._snapshots() if v < target]
-        base = self.read(previous[-1]) if previous else None
-        combined = rows if base is None else base.unionByName(rows.select(*base.columns))
-        merged = cut_lineage(pick_per_key(combined, self.key, order))
-        merged.write.mode("overwrite").parquet(f"{self.path}/snapshot={target}")
-        return self.read(target)
-
-
-class AppendOnceTable:
-    """Append-only table that stores each key once (the first time seen)."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
+    def next_batch(self) -> int:
+        batches = self._batches()
+        return batches[-1] + 1 if batches else 0
 
-    def read(self) -> DataFrame | None:
-        if not _list_dirs(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
-
-    def append(self, rows: DataFrame, order: Sequence[Column], batch_id: int) -> None:
-        best = pick_per_key(rows, self.key, order)
-        stored = self.read()
-        if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id).select(*self.key)
-            best = best.join(earlier, self.key, "left_anti")
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store a batch's rows (already reduced to one per key or not)."""
+        n = self.next_batch() if batch is None else batch
+        best = pick_per_key(rows, self.key, self.order) if self.order else rows.dropDuplicates(self.key)
         (
-            best.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            best.withColumn("batch", F.lit(n).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
+            .partitionBy("batch")
+            .parquet(f"{self.path}/deltas")
         )
+
+    def _bases(self) -> list[int]:
+        out = []
+        for name in _list_dirs(self.spark, f"{self.path}/base"):
+            if name.startswith("through=") and _exists(self.spark, f"{self.path}/base/{name}/_SUCCESS"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def read_with_batch(self) -> DataFrame | None:
+        """Current rows with the batch that wrote them: the latest complete
+        base plus the deltas of later batches, resolved per key."""
+        bases = self._bases()
+        through = bases[-1] if bases else -1
+        parts = []
+        if bases:
+            parts.append(self.spark.read.parquet(f"{self.path}/base/through={through}"))
+        if any(b > through for b in self._batches()):
+            deltas = self.spark.read.parquet(f"{self.path}/deltas")
+            parts.append(deltas.where(F.col("batch") > through))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p, allowMissingColumns=True)
+        return pick_per_key(rows, self.key, [*self.order, F.col("batch").desc()])
+
+    def read(self) -> DataFrame | None:
+        rows = self.read_with_batch()
+        return None if rows is None else rows.drop("batch")
+
+    def compact(self) -> None:
+        """Write the current rows as a new base covering every batch so far;
+        later reads skip the deltas it includes (nothing is deleted)."""
+        batches = self._batches()
+        rows = self.read_with_batch()
+        if rows is None or not batches:
+            return
+        through = batches[-1]
+        cut_lineage(rows).write.mode("overwrite").parquet(f"{self.path}/base/through={through}")

@@ -7,7 +7,6 @@ import datetime as dt
 import uuid
 
 from staylens.streaming import jobs
-from staylens.streaming.tables import SnapshotTable
 from staylens.sources.tables import warehouse_root
 
 REVIEW_SCHEMA = (
@@ -73,8 +72,10 @@ def test_listing_upsert_is_idempotent_and_order_free(spark):
     new = [(1, "a2", "$11", 46.5, 6.5, T0 + dt.timedelta(days=1))]
     results = []
     for order in ((old, new), (new, old), (old, new, new, old)):
-        table = SnapshotTable(spark, warehouse_root(spark, f"test-upsert-{uuid.uuid4().hex}"), ["id"])
-        for rows in order:
+        table = jobs.listings_table(spark, warehouse_root(spark, f"test-upsert-{uuid.uuid4().hex}"))
+        for i, rows in enumerate(order):
             jobs.upsert_listings(table, spark.createDataFrame(rows, ddl))
+            if i == 1:
+                table.compact()
         results.append(sorted((r["id"], r["name"], r["price_clean"]) for r in table.read().collect()))
     assert results[0] == results[1] == results[2] == [(1, "a2", 11.0), (2, "b", 20.0)]
