@@ -229,7 +229,7 @@ def unmatched_dimensions(spark: SparkSession, raw_root: str) -> DataFrame:
     return star.unmatched_dimensions(j.dim_listing, j.dim_neighbourhood, j.neighbourhoods_clean)
 
 
-# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+# --- expected-result SQL (DuckDB) stating what the jobs above return ---------------
 
 CLEAN_LISTINGS_DETAILED_SQL = "WITH " + LISTINGS_CLEAN_VIEW + "\nSELECT * FROM listings_clean"
 CLEAN_LISTINGS_SUMMARY_SQL = "WITH " + SUMMARY_CLEAN_VIEW + "\nSELECT * FROM summary_clean"

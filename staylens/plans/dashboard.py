@@ -164,7 +164,7 @@ def dashboard_report_bundle(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+# --- expected-result SQL (DuckDB) stating what the jobs above return ---------------
 
 FILTER_OPTIONS_SQL = (
     MASTER_VIEWS

@@ -124,7 +124,7 @@ def bootstrap_by_neighbourhood(
     return top_rows.unionByName(bottom_rows).orderBy("side", "rank")
 
 
-# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+# --- expected-result SQL (DuckDB) stating what the jobs above return ---------------
 
 ROOM_TYPE_COUNTS_SQL = STAR_VIEWS + "\nSELECT room_type, count(*) AS n FROM dim_listing GROUP BY room_type"
 

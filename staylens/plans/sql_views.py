@@ -2,7 +2,7 @@
 tests as an independent statement of what the jobs compute.
 
 The raw tables are expected as views named after them. ``clean_view(...)``
-and ``MASTER_VIEWS`` are ``WITH`` prefixes that the per-query reference SQL
+and ``MASTER_VIEWS`` are ``WITH`` prefixes that the per-query expected-result SQL
 constants build on.
 """
 

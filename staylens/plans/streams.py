@@ -76,7 +76,7 @@ def stream_monthly_review_counts(spark: SparkSession, raw_root: str) -> DataFram
     return jobs.read_monthly_counts(spark, f"{root}/table")
 
 
-# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+# --- expected-result SQL (DuckDB) stating what the jobs above return ---------------
 
 STREAM_REVIEWS_INGEST_SQL = (
     "WITH "

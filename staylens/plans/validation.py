@@ -128,7 +128,7 @@ def data_quality_reports(spark: SparkSession, raw_root: str) -> DataFrame:
     return run_quality_stage(RawTables(spark, raw_root), TableStore(spark))
 
 
-# --- reference SQL (DuckDB) stating what the jobs above return ---------------
+# --- expected-result SQL (DuckDB) stating what the jobs above return ---------------
 
 EXACT_DUPLICATES_SQL = """
 SELECT id, name, latitude, longitude, 'exact' AS duplicate_type FROM listings

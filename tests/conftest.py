@@ -41,3 +41,13 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sample_root(request) -> str:
+    """The sf0.01 sample and, when present beside it, the copy with nulls,
+    repeated rows and repeated keys."""
+    root = os.path.join(data_root(), request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} folder")
+    return root

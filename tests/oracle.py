@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same tables."""
+"""Compare a Spark result with DuckDB expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def assert_same_rows(spark_df, root: str, sql: str, ordered: bool = False, rel:
     cols_d, rows = duckdb_rows(root, sql)
     idx = {c: i for i, c in enumerate(cols_d)}
     missing = [c for c in cols_s if c not in idx]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     want = [tuple(_norm(r[idx[c]]) for c in cols_s) for r in rows]
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)

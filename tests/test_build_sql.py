@@ -1,5 +1,5 @@
 """Cleaning, enrichment and star-schema jobs against their DuckDB
-reference SQL on the sf0.01 sample."""
+expected-result SQL on the sf0.01 sample and its odd-rows copy."""
 
 from __future__ import annotations
 
@@ -31,10 +31,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
+def test_matches_expected_sql(spark, sample_root, job, sql):
+    assert_same_rows(job(spark, sample_root), sample_root, sql)
 
 
-def test_listings_master_matches_reference_sql(spark, sf001):
-    out = b.listings_master(spark, sf001).drop("built_at")
-    assert_same_rows(out, sf001, b.LISTINGS_MASTER_SQL)
+def test_listings_master_matches_expected_sql(spark, sample_root):
+    out = b.listings_master(spark, sample_root).drop("built_at")
+    assert_same_rows(out, sample_root, b.LISTINGS_MASTER_SQL)

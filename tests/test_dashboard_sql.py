@@ -1,4 +1,4 @@
-"""Dashboard jobs against their DuckDB reference SQL on the sf0.01 sample."""
+"""Dashboard jobs against their DuckDB expected-result SQL on the sf0.01 sample and its odd-rows copy."""
 
 from __future__ import annotations
 
@@ -35,5 +35,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
+def test_matches_expected_sql(spark, sample_root, job, sql):
+    assert_same_rows(job(spark, sample_root), sample_root, sql)
