@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import cleaning, enrich, star
+from staylens.operators import enrich, star
 from staylens.plans.context import RentalJobs
 from staylens.plans.sql_views import (
     CALENDAR_CLEAN_VIEW,
@@ -27,15 +27,6 @@ from staylens.sources.tables import TableStore
 
 log = logging.getLogger("staylens")
 
-# Table names of the clean layer, in the order the stage writes them.
-CLEAN_TABLES = (
-    "listings_detailed_clean",
-    "listings_summary_clean",
-    "calendar_clean",
-    "reviews_detailed_clean",
-    "neighbourhoods_clean",
-    "neighbourhoods_geo_clean",
-)
 
 
 def _jobs(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> RentalJobs:
