@@ -16,11 +16,13 @@ from staylens.operators import enrich, star
 from staylens.plans.context import RentalJobs
 from staylens.plans.sql_views import (
     CALENDAR_CLEAN_VIEW,
+    LISTINGS_CLEAN_COLUMNS,
     LISTINGS_CLEAN_VIEW,
     MASTER_VIEWS,
     NEIGHBOURHOODS_CLEAN_VIEW,
     REVIEWS_CLEAN_VIEW,
     STAR_VIEWS,
+    SUMMARY_CLEAN_COLUMNS,
     SUMMARY_CLEAN_VIEW,
 )
 from staylens.sources.tables import TableStore
@@ -222,8 +224,12 @@ def unmatched_dimensions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --- expected-result SQL (DuckDB) stating what the jobs above return ---------------
 
-CLEAN_LISTINGS_DETAILED_SQL = "WITH " + LISTINGS_CLEAN_VIEW + "\nSELECT * FROM listings_clean"
-CLEAN_LISTINGS_SUMMARY_SQL = "WITH " + SUMMARY_CLEAN_VIEW + "\nSELECT * FROM summary_clean"
+CLEAN_LISTINGS_DETAILED_SQL = (
+    "WITH " + LISTINGS_CLEAN_VIEW + f"\nSELECT {LISTINGS_CLEAN_COLUMNS} FROM listings_clean"
+)
+CLEAN_LISTINGS_SUMMARY_SQL = (
+    "WITH " + SUMMARY_CLEAN_VIEW + f"\nSELECT {SUMMARY_CLEAN_COLUMNS} FROM summary_clean"
+)
 CLEAN_CALENDAR_SQL = "WITH " + CALENDAR_CLEAN_VIEW + "\nSELECT * FROM calendar_clean"
 CLEAN_REVIEWS_SQL = "WITH " + REVIEWS_CLEAN_VIEW + "\nSELECT * FROM reviews_clean"
 CLEAN_NEIGHBOURHOODS_SQL = "WITH " + NEIGHBOURHOODS_CLEAN_VIEW + "\nSELECT * FROM neighbourhoods_clean"

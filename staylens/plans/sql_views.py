@@ -83,6 +83,31 @@ def date_key_sql(x: str) -> str:
     return f"CAST(strftime({x}, '%Y%m%d') AS INTEGER)"
 
 
+# Column order of the cleaned listing tables: the raw columns with the parsed
+# price right after the price text, and the invalid-row flag last.
+LISTINGS_CLEAN_COLUMNS = ", ".join(
+    [
+        "id", "listing_url", "name", "host_id", "host_name", "host_since", "host_is_superhost",
+        "hosts_time_as_host_years", "hosts_time_as_host_months", "neighbourhood_cleansed",
+        "neighbourhood_group_cleansed", "latitude", "longitude", "property_type", "room_type",
+        "accommodates", "bathrooms_text", "bedrooms", "beds", "price", "price_clean",
+        "minimum_nights", "maximum_nights", "availability_365", "number_of_reviews",
+        "first_review", "last_review", "calendar_last_scraped", "review_scores_rating",
+        "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin",
+        "review_scores_communication", "review_scores_location", "review_scores_value",
+        "source_file", "ingested_at", "flag_invalid",
+    ]
+)
+SUMMARY_CLEAN_COLUMNS = ", ".join(
+    [
+        "id", "name", "host_id", "host_name", "neighbourhood", "latitude", "longitude",
+        "room_type", "price", "price_clean", "minimum_nights", "number_of_reviews",
+        "last_review", "reviews_per_month", "calculated_host_listings_count",
+        "availability_365", "number_of_reviews_ltm", "license", "source_file", "ingested_at",
+        "flag_invalid",
+    ]
+)
+
 LISTINGS_CLEAN_VIEW = f"""
 listings_clean0 AS (
   SELECT * REPLACE (

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.plans.sql_views import (
     CALENDAR_CLEAN_VIEW,
     ENRICH_VIEWS,
+    LISTINGS_CLEAN_COLUMNS,
     LISTINGS_CLEAN_VIEW,
     REVIEWS_CLEAN_VIEW,
 )
@@ -90,8 +91,8 @@ LISTINGS_CURRENT_UPSERT_SQL = (
     "WITH "
     + LISTINGS_CLEAN_VIEW
     + """
-SELECT * FROM listings_clean QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1
-"""
+SELECT {cols} FROM listings_clean QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1
+""".format(cols=LISTINGS_CLEAN_COLUMNS)
 )
 STREAM_LISTING_UPSERT_SQL = LISTINGS_CURRENT_UPSERT_SQL
 

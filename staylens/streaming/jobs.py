@@ -1,10 +1,10 @@
 """Structured Streaming jobs over raw rows arriving in files.
 
 Each job reads a file stream, keeps its progress in a checkpoint folder and
-writes through ``foreachBatch`` into a table that tolerates replayed
-batches, so a restart resumes without loss or duplicates. Late rows are
-never dropped: no watermark is set, and the per-key state (seen review ids,
-per-listing counts) is bounded by the number of keys.
+writes through ``foreachBatch`` into a merge-on-read table that tolerates
+replayed batches, so a restart resumes without loss or duplicates. Late rows
+are never dropped: no watermark is set, and the streaming state (per-listing
+counts, distinct (review, month) pairs) is bounded by the number of keys.
 """
 
 from __future__ import annotations

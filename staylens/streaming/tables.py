@@ -5,7 +5,8 @@ after the batch number and resolves the current row per key when it is read
 (the first row per key in a given order, later batches breaking ties).
 Writing a batch therefore costs only that batch, whatever the table size; a
 replayed batch overwrites its own partition, so it is never applied twice.
-``compact`` folds the deltas into a new base when reads get slow.
+``compact`` writes the current rows as a new base that later reads start
+from, when reads over many deltas get slow.
 """
 
 from __future__ import annotations
