@@ -409,6 +409,38 @@ def availability_trend(fact_cal: DataFrame, dim_dt: DataFrame, m: DataFrame) ->
     ).orderBy("year", "month")
 
 
+def calendar_price_trend(calendar_clean: DataFrame, m: DataFrame) -> DataFrame:
+    """Per calendar month of the chosen listings: mean nightly price and
+    adjusted price over the calendar days that carry one, and the number of
+    such days. Calendar rows are reduced to (listing, month) sums map-side
+    and joined to the listings' multiplicities, like the availability trend."""
+    d = F.col("date")
+    per_listing = (
+        calendar_clean.where(d.isNotNull())
+        .groupBy("listing_id", F.year(d).alias("year"), F.month(d).alias("month"))
+        .agg(
+            F.sum("price").alias("_p"),
+            F.count("price").alias("_pn"),
+            F.sum("adjusted_price").alias("_a"),
+            F.count("adjusted_price").alias("_an"),
+        )
+    )
+    joined = per_listing.join(_listing_multiplicity(m), F.col("listing_id") == F.col("_lid"))
+    out = joined.groupBy("year", "month").agg(
+        F.sum(F.col("_p") * F.col("_mult")).alias("_p"),
+        F.sum(F.col("_pn") * F.col("_mult")).alias("priced_days"),
+        F.sum(F.col("_a") * F.col("_mult")).alias("_a"),
+        F.sum(F.col("_an") * F.col("_mult")).alias("_an"),
+    )
+    return out.select(
+        "year",
+        "month",
+        F.try_divide(F.col("_p"), F.col("priced_days").cast("double")).alias("avg_price"),
+        F.try_divide(F.col("_a"), F.col("_an").cast("double")).alias("avg_adjusted_price"),
+        "priced_days",
+    ).orderBy("year", "month")
+
+
 def review_trend(fact_rev: DataFrame, dim_dt: DataFrame, m: DataFrame) -> DataFrame:
     """Reviews per month for the chosen listings; empty months are absent."""
     days = dim_dt.select("date_id", "year", "month")

@@ -87,6 +87,11 @@ def availability_trend(spark, raw_root):
     return market.availability_trend(j.calendar_facts_unkeyed, j.dim_date, j.valid)
 
 
+def calendar_price_trend(spark, raw_root):
+    j = RentalJobs(spark, raw_root)
+    return market.calendar_price_trend(j.calendar_clean, j.valid)
+
+
 def availability_histogram(spark, raw_root):
     return market.availability_histogram(_valid(spark, raw_root))
 
@@ -412,3 +417,16 @@ SELECT region, sum(n) AS listings, count(*) AS hosts, max(n) / sum(n) AS top_hos
 FROM per_host GROUP BY region
 """
 )
+
+CALENDAR_PRICE_TREND_SQL = (
+    MASTER_VIEWS
+    + """
+SELECT CAST(year(c.date) AS INTEGER) AS year, CAST(month(c.date) AS INTEGER) AS month,
+       sum(c.price) / count(c.price) AS avg_price,
+       sum(c.adjusted_price) / count(c.adjusted_price) AS avg_adjusted_price,
+       count(c.price) AS priced_days
+FROM calendar_clean c JOIN m ON c.listing_id = m.id
+WHERE c.date IS NOT NULL
+GROUP BY 1, 2
+"""
+)

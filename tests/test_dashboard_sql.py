@@ -31,6 +31,7 @@ CASES = [
     (d.top_hosts, d.TOP_HOSTS_SQL),
     (d.recent_reviews, d.RECENT_REVIEWS_SQL),
     (d.host_concentration, d.HOST_CONCENTRATION_SQL),
+    (d.calendar_price_trend, d.CALENDAR_PRICE_TREND_SQL),
 ]
 
 
