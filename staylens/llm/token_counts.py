@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,7 +151,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.compute.binary_length(batch.column("text")).cast(pa.int64()),
+                    pc.binary_length(batch.column("text")).cast(pa.int64()),
                     pa.array([sum(map(known.__getitem__, pieces)) for pieces in cut], pa.int64()),
                 ],
                 ["doc_id", "n_bytes", "n_tokens"],
