@@ -202,3 +202,14 @@ def score(docs: DataFrame, model: Additive) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(s), pa.array((s >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     return texts(docs).mapInArrow(run, "doc_id long, score double, predicted int")
+
+
+def accepted(docs: DataFrame, model: Additive) -> DataFrame:
+    """The rows, with all their columns, whose text scores at least 0.5."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            yield batch.filter(pa.array(held.value.score(statistics(batch.column("text"))) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
