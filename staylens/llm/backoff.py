@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from staylens.llm.store import stored, texts
 from staylens.llm.words import Words, blocks, mixed, signed, unsigned
 
-VOCABULARY = 1 << 19
+VOCABULARY = 1 << 18
 DISCOUNTED = 5
 BUCKET_TOKENS = 4_000_000  # pairs that one task holds at a time
 GATHERED = 3_000_000  # tokens that a task counts before it hands them on
@@ -333,19 +333,22 @@ def score_pairs(docs: DataFrame, table: DataFrame, known, buckets, held) -> Data
             pairs = np.concatenate([p for _, (p, _) in parts])
             doc = np.concatenate([d + a for a, (_, d) in parts])
             ids = batch.column("doc_id").to_numpy()
-            rows = [(b, rising(pairs[i]), packed(doc[i])) for b, i in buckets.value.split(pairs)]
-            out = bucket_batch(rows)
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array([ids.tobytes()] * len(rows), pa.binary())], ["bucket", "pairs", "docs", "ids"])
+            rows, there = [], []
+            for b, i in buckets.value.split(pairs):
+                own, short = np.unique(doc[i], return_inverse=True)
+                rows.append((b, rising(pairs[i]), packed(short)))
+                there.append(packed(ids[own].view(U)))
+            group = pa.array(np.full(len(rows), ids[0]))
+            yield pa.RecordBatch.from_arrays([*bucket_batch(rows).columns, pa.array(there, pa.binary()), group], ["bucket", "pairs", "docs", "ids", "block"])
 
     def answer(events: pa.Table, group: pa.Table) -> pa.Table:
         pairs, n = merged(group)
         k, c = known.value, held.value
-        ids, sums = [], []
+        blocks_, ids, sums = [], [], []
         for row in events.to_batches(max_chunksize=1):
             if not row.num_rows:
                 continue
             asked, doc = risen(row.column("pairs")[0].as_py()), unpacked(row.column("docs")[0].as_py()).astype(np.int64)
-            own = np.frombuffer(row.column("ids")[0].as_py(), np.int64)
             context, symbol = (asked >> U(ID_BITS)).astype(np.int64), (asked & U((1 << ID_BITS) - 1)).astype(np.int64)
             at = np.minimum(np.searchsorted(pairs, asked), max(len(pairs) - 1, 0))
             seen = pairs[at] == asked if len(pairs) else np.zeros(len(asked), bool)
@@ -355,14 +358,20 @@ def score_pairs(docs: DataFrame, table: DataFrame, known, buckets, held) -> Data
                 np.log10(r * factor_of(r, c.factor)) - c.log_total[context],
                 c.log_weight[context] + k.log_p[symbol],
             )
-            total = np.bincount(doc, log_p, len(own))
-            there = np.bincount(doc, minlength=len(own)) > 0
-            ids.append(own[there])
-            sums.append(total[there])
-        return pa.table({"doc_id": np.concatenate(ids) if ids else np.zeros(0, np.int64), "score": np.concatenate(sums) if sums else np.zeros(0)})
-
-    events = docs.mapInArrow(send, "bucket long, pairs binary, docs binary, ids binary")
-    return events.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, "doc_id long, score double")
+            blocks_.append(row.column("block")[0].as_py())
+            ids.append(row.column("ids")[0].as_py())
+            sums.append(np.bincount(doc, log_p).tobytes())
+        return pa.table([pa.array(blocks_, pa.int64()), pa.array(ids, pa.binary()), pa.array(sums, pa.binary())], ["block", "ids", "sums"])
+
+    def total(group: pa.Table) -> pa.Table:
+        ids = np.concatenate([unpacked(x.as_py()).view(np.int64) for x in group.column("ids")])
+        own, at = np.unique(ids, return_inverse=True)
+        return pa.table({"doc_id": own, "score": np.bincount(at, np.concatenate([np.frombuffer(x.as_py()) for x in group.column("sums")]))})
+
+    events = docs.mapInArrow(send, "bucket long, pairs binary, docs binary, ids binary, block long")
+    answers = events.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, "block long, ids binary, sums binary")
+    # A block's sums come back together, so a text has one row however many buckets it asked.
+    return answers.groupBy("block").applyInArrow(total, "doc_id long, score double")
 
 
 def offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
