@@ -11,7 +11,9 @@ Equal word sequences are one text from the start, however many copies there
 are. Within a sketch's group every text is compared with one leader first;
 leaders change until no group gains a link, and only texts that are still in
 different classes are then compared with each other, so a large group costs
-about one comparison a member and no link between classes is lost.
+about one comparison a member and no link between classes is lost. Small groups
+compare pair by pair; large ones are cut into blocks whose shingle overlaps come
+from matrix products, so that no list of all pairs ever exists.
 
 Null texts and texts without words are equal to each other. Texts of fewer than
 five words have one shingle, all their words. Repeated ``doc_id`` values belong
@@ -39,6 +41,8 @@ SKETCHES = 16
 ORDERED = 3  # labelled shingles in a sketch
 ALIKE = 4  # equal first shingles among the sketches; at a similarity of 0.8 one pair in a million has fewer
 LEADER_STEPS = 3
+PAIRWISE = 32  # members up to which a group lists its pairs
+BLOCK = 512  # members of a larger group that one task holds against as many others
 U = np.uint64
 
 
@@ -153,6 +157,56 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def overlaps(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many shingles each two texts share."""
+    n = len(first) - 1
+    distinct, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), np.diff(first))
+    common = times[column] > 1
+    place = np.cumsum(times > 1) - 1
+    row, column = row[common], place[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for a in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, (a, a + 4096)))
+        held = np.zeros((n, 4096), np.float32)
+        held[row[part], column[part] - a] = 1
+        shared += held @ held.T
+    return shared
+
+
+def links_in_blocks(members: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links between classes within groups of any size: every two blocks of a
+    group meet once, and one link for each two classes comes back."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        rep, component, block = (group.column(c).to_numpy() for c in ("rep", "component", "block"))
+        values, first = shingles(Words(group.column("text").combine_chunks()))
+        size = np.diff(first)
+        shared = overlaps(values, first)
+        close = shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-3
+        close &= component[:, None] < component[None, :]
+        if block.min() < block.max():
+            close &= block[:, None] != block[None, :]
+        done, found = set(), []
+        for i, j in zip(*np.nonzero(close)):
+            classes = component[i], component[j]
+            if classes not in done and aligned(values[first[i] : first[i + 1]], values[first[j] : first[j + 1]], similarity):
+                done.add(classes)
+                found.append((min(rep[i], rep[j]), max(rep[i], rep[j])))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = members.select("key", "rep", "component").join(sizes, "key").withColumn("block", F.expr("cast(pmod(xxhash64(rep), blocks) as int)"))
+    met = placed.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).select(
+        "key", "rep", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    held = met.join(docs.select(F.col("doc_id").alias("rep"), "text"), "rep")
+    return held.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, sketches: int = SKETCHES, ordered: int = ORDERED
 ) -> DataFrame:
@@ -188,22 +242,24 @@ def near_duplicate_classes(
     links = tried = None
     for step in range(LEADER_STEPS + 1):
         members = groups.join(classes, "rep")
-        mixed_keys = members.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p < q").select("key")
+        mixed_keys = (
+            members.groupBy("key")
+            .agg(F.min("component").alias("p"), F.max("component").alias("q"), F.count("*").alias("members"))
+            .where("p < q")
+            .select("key", "members")
+        )
         members = stored(members.join(mixed_keys, "key"))
         if step < LEADER_STEPS:  # one leader a key: the smallest first, then others by hash
             order = F.col("rep") if step == 0 else F.xxhash64("rep", F.lit(step))
             row = F.struct("rep", "component", "shingles", "least")
             leaders = members.groupBy("key").agg(F.min_by(row, order).alias("r")).select("key", "r.*")
-            pairs = candidates(members, leaders, tried)
+            pairs = stored(candidates(members, leaders, tried))
+            found = stored(verified(pairs, held, similarity))
+            tried = pairs if tried is None else tried.unionByName(pairs)
         else:
-            pairs = candidates(members, members, tried)
-        pairs = stored(pairs)
-        if pairs.isEmpty():
-            if step < LEADER_STEPS and not members.isEmpty():
-                continue
-            break
-        found = stored(verified(pairs, held, similarity))
-        tried = pairs if tried is None else tried.unionByName(pairs)
+            few = members.where(F.col("members") <= PAIRWISE)
+            many = links_in_blocks(members.where(F.col("members") > PAIRWISE), held, similarity)
+            found = stored(verified(candidates(few, few, tried), held, similarity).unionByName(many))
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
