@@ -15,9 +15,9 @@ _WS = r"(?U)\s"
 # Cell texts that the CSV loaders treat as "no value", besides the empty cell.
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
-_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -107,19 +107,26 @@ def rounded_mean(c: Column | str, places: int) -> Column:
     """Aggregate: the mean rounded half to even at ``places`` decimals,
     computed on decimals so that a mean lying exactly on a half (7.075) is
     rounded by its exact value rather than by binary summation noise.
-    Inputs are taken at 6 decimal places."""
-    exact = F.avg(_col(c).cast("decimal(28,6)"))
-    return F.bround(exact, places).cast("double")
+    Inputs are taken at 6 decimal places; if one is too large for that, the
+    mean is that of the doubles."""
+    exact = F.bround(F.avg(_col(c).try_cast("decimal(28,6)")), places).cast("double")
+    return F.when(_too_large(c), round_even(F.avg(c), places)).otherwise(exact)
+
+
+def _too_large(c: Column | str) -> Column:
+    """Aggregate: whether a value has no place in a decimal(28,6)."""
+    return F.coalesce(F.max((F.abs(_col(c)) >= 1e22) & ~F.isnan(_col(c))), F.lit(False))
 
 
 def rounded_median(name: str, places: int) -> Column:
     """Aggregate: the median (mean of the two middle values for an even
     count) rounded half to even, computed exactly on decimals from the lower
     and upper middle values."""
-    d = f"CAST(`{name}` AS DECIMAL(28,6))"
+    d = f"TRY_CAST(`{name}` AS DECIMAL(28,6))"
     lower = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {d})")
     upper = F.expr(f"-percentile_disc(0.5) WITHIN GROUP (ORDER BY -{d})")
-    return F.bround((lower + upper) / 2, places).cast("double")
+    exact = F.bround((lower + upper) / 2, places).cast("double")
+    return F.when(_too_large(name), round_even(F.percentile(name, 0.5), places)).otherwise(exact)
 
 
 def safe_divide(num: Column | str, den: Column | str) -> Column:

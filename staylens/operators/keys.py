@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.sources.tables import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
 
@@ -27,7 +29,9 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     n = _partitions(df, partitions)
-    return (
+    # Stored once: both the offsets and the rows must see the same ranges, and
+    # range boundaries are sampled anew each time a plan runs.
+    return cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

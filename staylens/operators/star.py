@@ -88,8 +88,16 @@ def dim_neighbourhood(listings_clean: DataFrame, neighbourhoods_clean: DataFrame
 
 def dim_listing(listings_clean: DataFrame, dim_nb: DataFrame) -> DataFrame:
     """Listing attributes renamed for the star schema, the neighbourhood id
-    by name (null never matches) and a has-price flag."""
-    base = listings_clean.select(
+    by name (null never matches) and a has-price flag. Attributes that cleaning
+    dropped because no listing has them are null."""
+    kinds = {
+        **dict.fromkeys(("host_id", "accommodates"), "bigint"),
+        **dict.fromkeys(("host_name", "property_type", "room_type", "neighbourhood_cleansed"), "string"),
+        **dict.fromkeys(("hosts_time_as_host_years", "bedrooms", "beds", "price_clean", "review_scores_rating"), "double"),
+        "host_is_superhost": "boolean",
+    }
+    absent = {c: F.lit(None).cast(t) for c, t in kinds.items() if c not in listings_clean.columns}
+    base = listings_clean.withColumns(absent).select(
         F.col("id").alias("listing_key"),
         "host_id",
         "host_name",

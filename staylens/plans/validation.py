@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -34,7 +35,7 @@ def readable_tables(raw: RawTables, names) -> dict[str, DataFrame]:
             df = raw.table(name)
             df.schema  # resolves the files
             out[name] = df
-        except AnalysisException as e:
+        except (AnalysisException, Py4JJavaError) as e:  # missing, or damaged
             log.warning("skipping unreadable table %s: %s", name, e)
     return out
 

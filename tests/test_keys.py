@@ -30,3 +30,19 @@ def test_prefix_sums(spark):
     for x, t in sorted(vals):
         assert out[x] == total
         total += t
+
+
+def test_keys_are_dense_without_exchange_reuse(spark):
+    """Range boundaries are sampled for every run of a plan, so numbering must
+    not depend on two runs agreeing."""
+    conf = {"spark.sql.exchange.reuse": "false", "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("v"), F.rand(1).alias("extra"))
+        row = dense_keys(df, [F.col("v")], "k").agg(F.min("k"), F.max("k"), F.countDistinct("k"), F.sum("extra")).first()
+        assert tuple(row)[:3] == (1, 200_000, 200_000)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
