@@ -14,7 +14,11 @@ values are packed once each. Columns besides ``doc_id`` and ``text`` are ignored
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,7 +33,8 @@ from staylens.llm.words import blocks
 WINDOW = 2048
 BIN = 8  # lengths are matched in steps of so many tokens
 DEPTH = 3  # most lengths in a fitted combination
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000  # words whose ids a Python worker remembers
+ENCODED = 5_000  # words that go to the tokenizer at once
 RANK_ROWS = 100_000  # rows that one task numbers
 
 
@@ -38,14 +43,34 @@ class WordIds:
     pre-tokens never cross white space and its normaliser folds case."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        # Byte-level models write each byte as one printable character: those
+        # that are printable as themselves, the others from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.bytes = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        probe = ["letters", "été"]
+        self.direct = [self.letters(w) for w in probe] == [e.ids for e in self.tokenizer.encode_batch(probe, add_special_tokens=False)]
+
+    def letters(self, word: str) -> list[int]:
+        """Ids of a word of small letters alone, which is one pre-token that
+        normalisation leaves as it is: the merges give them at once."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.bytes)
+        return [t.id for t in self.model.tokenize(word)]
 
     def encode(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        if self.direct:
+            plain = [w for w in words if w.isalpha() and w.islower() and max(w) < "\u0180" and is_normalized("NFC", w)]
+            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(plain, map(self.letters, plain)))
+            words = list(set(words) - set(plain))
+        for part in (words[i : i + ENCODED] for i in range(0, len(words), ENCODED)):
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, (e.ids for e in found)))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         plain = [t if "<|" in t else t.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for t in texts]
@@ -61,6 +86,12 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One for each Python worker, whose tasks follow each other."""
+    return WordIds(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, closed by ``end_id``, into windows and a rest:
     ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids`` (little-endian
@@ -69,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window:
     name, end = tokenizer_file.rsplit("/", 1)[-1], np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(SparkFiles.get(name))
+        encode = word_ids(SparkFiles.get(name))
         for batch in blocks(batches):
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):

@@ -109,6 +109,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sizes)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def signed(x: np.ndarray) -> np.ndarray:
