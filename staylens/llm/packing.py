@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
 from unicodedata import is_normalized
 
@@ -79,10 +80,11 @@ class WordIds:
         if len(self.known) + len(new) > KNOWN_WORDS:  # what is forgotten is encoded again
             self.known.clear()
             new = {w for ws in split for w in ws}
-        # A full stop or comma after a letter is a pre-token of its own.
-        ends = {w for w in new if w[-1:] in (".", ",") and "a" <= w[-2:-1] <= "z"}
-        self.encode(list(((new - ends) | {w[:-1] for w in ends} | {".", ","}) - self.known.keys()))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ends)
+        # Punctuation after a word's last letter is a pre-token of its own.
+        stems = ((w, w.rstrip(punctuation)) for w in new)
+        ends = {w: (stem, w[len(stem) :]) for w, stem in stems if stem != w and "a" <= stem[-1:] <= "z"}
+        self.encode(list(((new - ends.keys()) | {part for w in ends.values() for part in w}) - self.known.keys()))
+        self.known.update((w, self.known[stem] + self.known[tail]) for w, (stem, tail) in ends.items())
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 
