@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u")
         shrunk = stored(
@@ -29,9 +29,10 @@ def components(links: DataFrame) -> DataFrame:
             .unionByName(small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")))
             .distinct()
         )
-        # A star: every node has one link, and no centre is itself linked onwards.
-        onward = shrunk.join(shrunk.select(F.col("u").alias("v")), "v", "left_semi")
-        if onward.isEmpty():
+        # A star: no centre is itself linked onwards.
+        ends = shrunk.select(F.col("u").alias("node"), F.lit(1).alias("end")).unionByName(shrunk.select(F.col("v").alias("node"), F.lit(2).alias("end")))
+        onward = ends.groupBy("node").agg(F.bit_or("end").alias("ends")).where("ends = 3")
+        if not onward.agg(F.count("*")).first()[0]:
             break
         edges = shrunk
     members = shrunk.select(F.col("u").alias("node"), F.col("v").alias("component"))

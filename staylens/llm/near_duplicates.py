@@ -8,12 +8,12 @@ aligned within a band, and a link needs aligned shingles of at least
 ``similarity`` of all shingles of both texts together.
 
 Equal word sequences are one text from the start, however many copies there
-are. Within a sketch's group every text is compared with one leader first;
-leaders change until no group gains a link, and only texts that are still in
-different classes are then compared with each other, so a large group costs
-about one comparison a member and no link between classes is lost. Small groups
-compare pair by pair; large ones are cut into blocks whose shingle overlaps come
-from matrix products, so that no list of all pairs ever exists.
+are. Within a sketch's group every text is compared with one leader first, then
+with another; only texts that these links leave apart are then compared with each
+other, so a large group costs about one comparison a member and no link between
+classes is lost. Small groups compare pair by pair; large ones are cut into blocks
+whose shingle overlaps come from matrix products, so that no list of all pairs
+ever exists.
 
 Null texts and texts without words are equal to each other. Texts of fewer than
 five words have one shingle, all their words. Repeated ``doc_id`` values belong
@@ -40,7 +40,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 ORDERED = 3  # labelled shingles in a sketch
 ALIKE = 4  # equal first shingles among the sketches; at a similarity of 0.8 one pair in a million has fewer
-LEADER_STEPS = 3
+LEADER_STEPS = 2
 PAIRWISE = 32  # members up to which a group lists its pairs
 BLOCK = 512  # members of a larger group that one task holds against as many others
 U = np.uint64
@@ -207,6 +207,14 @@ def links_in_blocks(members: DataFrame, docs: DataFrame, similarity: float) -> D
     return held.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
+def near_labels(links: DataFrame) -> DataFrame:
+    """For each linked text a label from at most two links away, the smallest of
+    the smallest neighbour. Equal labels mean one class; the reverse need not hold."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    return low.join(low.select(F.col("a").alias("m"), F.col("m").alias("component")), "m").select(F.col("a").alias("rep"), "component")
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, sketches: int = SKETCHES, ordered: int = ORDERED
 ) -> DataFrame:
@@ -225,48 +233,39 @@ def near_duplicate_classes(
     wanted = groups.select(F.col("rep").alias("doc_id")).distinct()
     held = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    def candidates(left: DataFrame, right: DataFrame, tried: DataFrame | None) -> DataFrame:
+    def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
         """Pairs of one key that may be similar by length and by sketches."""
         same = F.size(F.filter(F.arrays_zip(F.col("l.least").alias("p"), F.col("r.least").alias("q")), lambda z: z["p"] == z["q"]))
         short, long = F.least("l.shingles", "r.shingles"), F.greatest("l.shingles", "r.shingles")
-        pairs = (
+        return (
             left.alias("l")
             .join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") != F.col("r.component")))
             .where((short >= similarity * long) & (same >= ALIKE * sketches // SKETCHES))
             .select(F.least("l.rep", "r.rep").alias("a"), F.greatest("l.rep", "r.rep").alias("b"))
             .distinct()
         )
-        return pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
 
-    classes = groups.select("rep", F.col("rep").alias("component")).distinct()
-    links = tried = None
+    links = None
+    members = groups.withColumn("component", F.col("rep"))
     for step in range(LEADER_STEPS + 1):
-        members = groups.join(classes, "rep")
-        mixed_keys = (
+        order = F.col("rep") if step == 0 else F.xxhash64("rep", F.lit(step))  # the smallest leads first, then others by hash
+        row = F.struct("rep", "component", "shingles", "least")
+        keys = (
             members.groupBy("key")
-            .agg(F.min("component").alias("p"), F.max("component").alias("q"), F.count("*").alias("members"))
+            .agg(F.min("component").alias("p"), F.max("component").alias("q"), F.count("*").alias("members"), F.min_by(row, order).alias("leader"))
             .where("p < q")
-            .select("key", "members")
         )
-        members = stored(members.join(mixed_keys, "key"))
-        if step < LEADER_STEPS:  # one leader a key: the smallest first, then others by hash
-            order = F.col("rep") if step == 0 else F.xxhash64("rep", F.lit(step))
-            row = F.struct("rep", "component", "shingles", "least")
-            leaders = members.groupBy("key").agg(F.min_by(row, order).alias("r")).select("key", "r.*")
-            pairs = stored(candidates(members, leaders, tried))
-            found = stored(verified(pairs, held, similarity))
-            tried = pairs if tried is None else tried.unionByName(pairs)
+        if step < LEADER_STEPS:
+            found = stored(verified(candidates(members, keys.select("key", "leader.*")), held, similarity))
         else:
+            members = stored(members.join(keys.select("key", "members"), "key"))
             few = members.where(F.col("members") <= PAIRWISE)
             many = links_in_blocks(members.where(F.col("members") > PAIRWISE), held, similarity)
-            found = stored(verified(candidates(few, few, tried), held, similarity).unionByName(many))
-        if found.isEmpty():
-            continue
+            found = stored(verified(candidates(few, few), held, similarity).unionByName(many))
         links = found if links is None else links.unionByName(found)
-        joined = components(links).select(F.col("node").alias("rep"), "component")
-        classes = stored(
-            groups.select("rep").distinct().join(joined, "rep", "left").select("rep", F.coalesce("component", "rep").alias("component"))
-        )
+        if step < LEADER_STEPS:
+            members = groups.join(near_labels(links), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    classes = components(links).withColumnRenamed("node", "rep")
     reps = distinct.select("x", "y", "rep").join(classes, "rep", "left").select("x", "y", "rep", F.coalesce("component", "rep").alias("component"))
     return sketches_of.select("doc_id", "x", "y").join(reps, ["x", "y"]).select("doc_id", F.col("component").alias("class_id"), F.col("rep").alias("copy_of"))
 
