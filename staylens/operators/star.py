@@ -68,7 +68,7 @@ def dim_neighbourhood(listings_clean: DataFrame, neighbourhoods_clean: DataFrame
     agg = neighbourhood_aggregates(listings_clean)
     hier = neighbourhood_hierarchy(neighbourhoods_clean)
     joined = agg.join(
-        F.broadcast(hier), agg["neighbourhood_name"].eqNullSafe(hier["_name"]), "left"
+        hier, agg["neighbourhood_name"].eqNullSafe(hier["_name"]), "left"
     ).drop("_name")
     # One row per neighbourhood name and district: a bounded table, so a
     # single ordered window numbers it.

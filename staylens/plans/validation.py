@@ -95,7 +95,9 @@ def domain_violations(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def approx_neighbourhood_median_price(spark: SparkSession, raw_root: str) -> DataFrame:
-    clean = cleaning.clean_listings_detailed(RawTables(spark, raw_root).listings)
+    clean = cleaning.clean_listings_detailed(
+        RawTables(spark, raw_root).listings, drop_empty_columns=False
+    )
     return quality.approx_median_by_group(clean, "neighbourhood_cleansed", "price_clean")
 
 
