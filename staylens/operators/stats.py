@@ -78,15 +78,22 @@ def group_summary(values: DataFrame, ranks: DataFrame | None = None) -> DataFram
             F.col("n"), F.when(ok, F.col("_skew")), F.when(ok, F.col("_kurt"))
         ),
     )
+    # Everything below needs only how often each value occurs in its group.
+    per_value = values.groupBy("g", "x").agg(F.count(F.lit(1)).alias("_c"))
     medians = stats.select(F.col("g").alias("_g"), F.col("median").alias("_med"))
-    dev = values.join(medians, values["g"].eqNullSafe(medians["_g"])).select(
-        "g", F.abs(F.col("x") - F.col("_med")).alias("z")
+    dev = per_value.join(medians, per_value["g"].eqNullSafe(medians["_g"])).select(
+        "g", "_c", F.abs(F.col("x") - F.col("_med")).alias("z")
+    )
+    centres = dev.groupBy(F.col("g").alias("_g")).agg(
+        (F.sum(F.col("_c") * F.col("z")) / F.sum("_c")).alias("z_mean")
     )
-    lev = dev.groupBy(F.col("g").alias("_g")).agg(
-        F.avg("z").alias("z_mean"), (F.var_pop("z") * F.count(F.lit(1))).alias("z_ss")
+    off = F.col("z") - F.col("z_mean")
+    lev = (
+        dev.join(centres, dev["g"].eqNullSafe(centres["_g"]))
+        .groupBy("_g")
+        .agg(F.first("z_mean").alias("z_mean"), F.sum(F.col("_c") * off * off).alias("z_ss"))
     )
     ranks = ranks if ranks is not None else midranks(values)
-    per_value = values.groupBy("g", "x").agg(F.count(F.lit(1)).alias("_c"))
     rsum = (
         per_value.join(ranks.select("x", "midrank"), "x")
         .groupBy(F.col("g").alias("_g"))
@@ -243,6 +250,15 @@ def k_group_test(values: DataFrame) -> DataFrame:
 # --- cohorts ----------------------------------------------------------------
 
 
+def weekend_price_groups(calendar: DataFrame) -> DataFrame:
+    """Nightly prices of the cleaned calendar: Saturdays and Sundays (group 1)
+    against the other days (group 2)."""
+    weekend = F.dayofweek("date").isin(1, 7)
+    return calendar.where("price IS NOT NULL AND date IS NOT NULL").select(
+        F.when(weekend, 1).otherwise(2).alias("g"), F.col("price").alias("x")
+    )
+
+
 def priced(dim_listing: DataFrame) -> DataFrame:
     return dim_listing.where(F.col("has_price"))
 

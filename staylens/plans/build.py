@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import enrich, star
+from staylens.operators import cleaning, enrich, star
 from staylens.plans.context import RentalJobs
 from staylens.plans.sql_views import (
     CALENDAR_CLEAN_VIEW,
@@ -25,6 +25,7 @@ from staylens.plans.sql_views import (
     SUMMARY_CLEAN_COLUMNS,
     SUMMARY_CLEAN_VIEW,
 )
+from staylens.sources import landing
 from staylens.sources.tables import TableStore
 
 log = logging.getLogger("staylens")
@@ -69,6 +70,15 @@ def clean_reviews(spark: SparkSession, raw_root: str) -> DataFrame:
     return j.store.write(j.reviews_clean, "reviews_detailed_clean")
 
 
+def clean_reviews_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Clean the summary review files (listing and date only) as they landed."""
+    j = _jobs(spark, raw_root)
+    rows = landing.csv_ingest(
+        j.raw.landed_files, "reviews.csv", "reviews_summary", ["listing_id", "date"]
+    )
+    return j.store.write(cleaning.clean_reviews(rows), "reviews_summary_clean")
+
+
 def clean_neighbourhoods(spark: SparkSession, raw_root: str) -> DataFrame:
     j = _jobs(spark, raw_root)
     j.store.write(j.raw.neighbourhood_geojson, "neighbourhoods_geo_clean")

@@ -60,6 +60,12 @@ def h4_neighbourhood_price(spark: SparkSession, raw_root: str) -> DataFrame:
     return stats.k_group_test(values)
 
 
+def h5_weekend_price(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Do nightly prices differ between weekends and other days?"""
+    values = stats.weekend_price_groups(_jobs(spark, raw_root).calendar_clean)
+    return stats.two_group_test(values, "two-sided")
+
+
 def effect_sizes(h1: DataFrame, h2: DataFrame, h3: DataFrame, h4: DataFrame) -> DataFrame:
     rows = []
     for name, df in (("H1", h1), ("H2", h2), ("H3", h3)):

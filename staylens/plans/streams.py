@@ -12,7 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staylens.operators import text
 from staylens.plans.sql_views import (
     CALENDAR_CLEAN_VIEW,
     ENRICH_VIEWS,
@@ -47,6 +49,13 @@ def stream_reviews_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
     return jobs.read_ingested_reviews(spark, f"{root}/table")
 
 
+def review_language_mix(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Reviews per month and language once the review stream is read."""
+    reviews = stream_reviews_ingest(spark, raw_root).where(F.col("date").isNotNull())
+    words = RawTables(spark, raw_root).table("language_words")
+    return text.language_mix(text.review_languages(reviews, words))
+
+
 def listings_current_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
     root = _run_folder(spark, "listings-current")
     table = jobs.listings_table(spark, f"{root}/table")

@@ -78,12 +78,20 @@ def table_sample(spark: SparkSession, raw_root: str) -> DataFrame:
     return catalog.table_sample(readable_tables(RawTables(spark, raw_root), SAMPLED_TABLES))
 
 
+def _reported(df: DataFrame, name: str) -> DataFrame:
+    """Store the findings, write them as a CSV report and return them."""
+    store = TableStore(df.sparkSession)
+    findings = store.write(df, f"findings/{name}")
+    log.info("quality report %s: %d rows", name, store.write_report(findings, name))
+    return findings
+
+
 def exact_duplicates(spark: SparkSession, raw_root: str) -> DataFrame:
-    return quality.exact_duplicates(RawTables(spark, raw_root).listings)
+    return _reported(quality.exact_duplicates(RawTables(spark, raw_root).listings), "exact_duplicates")
 
 
 def iqr_outliers(spark: SparkSession, raw_root: str) -> DataFrame:
-    return quality.iqr_outliers(RawTables(spark, raw_root).listings_summary)
+    return _reported(quality.iqr_outliers(RawTables(spark, raw_root).listings_summary), "outliers")
 
 
 def approx_price_quartiles(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -91,7 +99,7 @@ def approx_price_quartiles(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def domain_violations(spark: SparkSession, raw_root: str) -> DataFrame:
-    return quality.domain_violations(RawTables(spark, raw_root).listings_summary)
+    return _reported(quality.domain_violations(RawTables(spark, raw_root).listings_summary), "domain_violations")
 
 
 def approx_neighbourhood_median_price(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -106,7 +114,7 @@ def fuzzy_duplicate_pairs(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def fuzzy_duplicates(spark: SparkSession, raw_root: str) -> DataFrame:
-    return dedup.fuzzy_duplicates(RawTables(spark, raw_root).listings)
+    return _reported(dedup.fuzzy_duplicates(RawTables(spark, raw_root).listings), "fuzzy_duplicates")
 
 
 def run_quality_stage(raw: RawTables, store: TableStore) -> DataFrame:

@@ -8,6 +8,7 @@ which on a cluster is the shared warehouse location.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,10 +55,13 @@ def warehouse_root(spark: SparkSession, sub: str = "staylens") -> str:
 
 
 class TableStore:
-    """Managed output tables: each table is one Parquet (or CSV report) dataset.
+    """Managed output tables, kept as Parquet.
 
-    ``write`` replaces or appends and returns the table read back, so callers
-    continue from the stored data instead of re-running the lineage.
+    ``write`` stores a new version of a table in a folder of its own and returns
+    it read back, so callers continue from stored data instead of re-running the
+    lineage. Readers get the newest complete version; results returned earlier
+    stay readable, and jobs that write the same table do not disturb each other.
+    Old versions remain until the owner of the store removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -67,45 +71,50 @@ class TableStore:
     def path(self, name: str) -> str:
         return _join(self.root, name)
 
-    def write(
-        self,
-        df: DataFrame,
-        name: str,
-        mode: str = "overwrite",
-        partition_by: list[str] | None = None,
-    ) -> DataFrame:
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+    def _new_version(self, name: str) -> str:
+        return self.path(f"{name}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = self._new_version(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_observed(
-        self, df: DataFrame, name: str, metrics: dict[str, Column], mode: str = "overwrite"
+        self, df: DataFrame, name: str, metrics: dict[str, Column]
     ) -> tuple[DataFrame, dict]:
         """Write like ``write`` and compute ``metrics`` (aggregate columns)
         during the same pass, without reading the written data again."""
         obs = Observation(f"{name}-{uuid.uuid4().hex}")
         observed = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
-        out = self.write(observed, name, mode)
+        out = self.write(observed, name)
         return out, obs.get
 
+    def location(self, name: str) -> str:
+        """Folder of the newest complete version; the table's own folder for
+        tables that are appended to and have no versions."""
+        fs, path = self._file_system(f"{name}/version-*/_SUCCESS")
+        done = [str(s.getPath().getParent()) for s in fs.globStatus(path) or []]
+        return max(done, default=self.path(name))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
 
     def exists(self, name: str) -> bool:
+        fs, path = self._file_system(name)
+        return fs.exists(path)
+
+    def _file_system(self, name: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(conf), path
 
     def write_report(self, df: DataFrame, name: str) -> int:
-        """Write a small report as one CSV file with a header, replacing an
-        earlier one; returns the number of rows written."""
-        path = self.path(f"reports/{name}")
+        """Write a new version of a report as CSV files with headers; returns
+        the number of rows written."""
         obs = Observation(f"report-{name}-{uuid.uuid4().hex}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        counted.write.option("header", True).csv(self._new_version(f"reports/{name}"))
         return obs.get["rows"]
 
     def scratch(self, prefix: str) -> str:
