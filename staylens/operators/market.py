@@ -385,7 +385,7 @@ def availability_trend(fact_cal: DataFrame, dim_dt: DataFrame, m: DataFrame) ->
     """
     days = dim_dt.select("date_id", "year", "month", "month_name")
     per_listing = (
-        fact_cal.join(F.broadcast(days), "date_id")
+        fact_cal.join(days, "date_id")
         .groupBy("listing_key", "year", "month", "month_name")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -445,7 +445,7 @@ def review_trend(fact_rev: DataFrame, dim_dt: DataFrame, m: DataFrame) -> DataFr
     """Reviews per month for the chosen listings; empty months are absent."""
     days = dim_dt.select("date_id", "year", "month")
     per_listing = (
-        fact_rev.join(F.broadcast(days), "date_id")
+        fact_rev.join(days, "date_id")
         .groupBy("listing_key", "year", "month")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

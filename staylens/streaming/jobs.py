@@ -19,15 +19,14 @@ from staylens.streaming.tables import MergeOnReadTable
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files anywhere under ``folder`` (optionally only names
-    matching ``file_glob``) as a stream, oldest files first."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-    )
+    matching ``file_glob``) as a stream, oldest files first. A batch takes all
+    new files unless ``files_per_batch`` says how many."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

@@ -4,6 +4,7 @@ depend on the number of shuffle partitions."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.plans import build, dashboard, inference, sentiment, validation
 
@@ -35,11 +36,16 @@ def test_no_cartesian_or_nested_loop_join(spark, sf0001, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_fact_keys_use_range_partitioning(spark, sf0001):
+def test_fact_keys_are_numbered_range_by_range(spark, sf0001):
     from staylens.plans.context import RentalJobs
 
-    plan = _plan(RentalJobs(spark, sf0001).fact_calendar)
-    assert "rangepartitioning" in plan
+    # Several tasks share the numbering, each with one unbroken range of keys.
+    facts = RentalJobs(spark, sf0001).fact_calendar.withColumn("part", F.spark_partition_id())
+    parts = facts.groupBy("part").agg(
+        F.count("*").alias("n"), F.min("calendar_key").alias("lo"), F.max("calendar_key").alias("hi")
+    ).collect()
+    assert len(parts) > 1
+    assert all(r["hi"] - r["lo"] + 1 == r["n"] for r in parts)
 
 
 def test_scans_are_pruned(spark, sf0001):
