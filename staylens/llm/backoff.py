@@ -1,23 +1,25 @@
 """Katz backoff language model over words, learned and evaluated at corpus scale.
 
-Tokens are words in ASCII lower case and one end token for each text. The
-vocabulary holds the most frequent words (all that occur at least as often as a
-threshold found from the counts, ``VOCABULARY`` at most); rarer words share one
-class in word pairs, and within it each has its own Good-Turing discounted
-unigram probability. Nothing is dropped: every pair of every training text is
-counted, and every token of every text is scored.
+Tokens are words in ASCII lower case and one end token for each text. Every
+word has its own Good-Turing discounted unigram probability and its own counts
+in word pairs, as context and as successor. The most frequent words
+(``VOCABULARY`` at most) have short ids, which every task knows; the others are
+rare and go by their 64-bit hashes through joins. This decides how a pair is
+stored, not what is counted: scores are the same for any size of the vocabulary.
 
 * ``word_counts`` is one row for each word of the corpus.
 * ``pair_counts`` is a table of buckets of word pairs with their counts; a
-  frequent context is spread over several buckets.
+  frequent context is spread over several buckets. ``rare_pair_counts`` has a
+  row for each pair with a rare word.
 * Counts up to ``DISCOUNTED`` are discounted by Good-Turing. What a context
   loses thereby goes to the words not seen after it, in proportion to their
   unigram probability, with a weight that makes each context add up to 1.
 * Texts are scored by sending their pairs to the buckets and adding up what
-  comes back for each text.
+  comes back for each text. A pair with a rare word first counts as unseen; where
+  training has it, the difference is added.
 
 Null texts are empty: their one token is the end. An empty training set gives
-every token the probability 1 of the only class there is.
+every token the probability 1.
 """
 
 from __future__ import annotations
@@ -33,12 +35,12 @@ from pyspark.sql import functions as F
 from staylens.llm.store import stored, texts
 from staylens.llm.words import Words, blocks, mixed, signed, unsigned
 
-VOCABULARY = 1 << 18
+VOCABULARY = 1 << 18  # words with short ids
 DISCOUNTED = 5
 BUCKET_TOKENS = 4_000_000  # pairs that one task holds at a time
 GATHERED = 3_000_000  # tokens that a task counts before it hands them on
 ID_BITS = 20
-END, START, RARE = 0, 1, 2  # ids of the symbols that are no words
+END, START, RARE = 0, 1, 2  # ids of the symbols that are no words; RARE: no id
 U = np.uint64
 
 
@@ -100,7 +102,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def unigrams(counts: DataFrame, documents: int) -> Unigrams:
-    """The bounded part of the unigram model, from all counts."""
+    """The unigram model without the rare words' own counts."""
     of_count = counts.groupBy("n").count().orderBy(F.desc("n")).toPandas()  # distinct counts only
     n, words = of_count["n"].to_numpy(np.int64), of_count["count"].to_numpy(np.int64)
     fits = np.cumsum(words) <= VOCABULARY
@@ -114,29 +116,48 @@ def unigrams(counts: DataFrame, documents: int) -> Unigrams:
     count = np.zeros(size, np.int64)
     count[END], count[3:] = documents, head["n"]
     p = count * factor_of(count, factor) / max(tokens, 1)
-    p[RARE] = max(1 - p.sum(), 0) or 1e-300
-    rare = n < least
-    seen = (n * words * factor_of(n, factor))[rare].sum() / max(tokens, 1)
+    unseen = max(1 - p[END] - (n * words * factor_of(n, factor)).sum() / max(tokens, 1), 1e-300)
+    if not documents:
+        p[END] = unseen
     hashes = unsigned(head["word"].to_numpy())
     order = np.argsort(hashes)
     with np.errstate(divide="ignore"):
-        return Unigrams(hashes[order], order + 3, count, np.log10(p), factor, tokens, types, max(p[RARE] - seen, 1e-300))
+        return Unigrams(hashes[order], order + 3, count, np.log10(p), factor, tokens, types, unseen)
 
 
 def factor_of(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
     return np.where(counts < len(factor), factor[np.minimum(counts, len(factor) - 1)], 1.0)
 
 
+def coded(words: Words, known: Unigrams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context and symbol of every token of a block, each as its id or, for rare
+    words, its hash, and the token's text."""
+    docs, hashes = len(words.count), words.hashes()
+    ids = known.lookup(hashes)
+    symbol = np.full(len(hashes) + docs, END, U)
+    symbol[np.arange(len(hashes)) + words.doc] = np.where(ids == RARE, hashes, ids.astype(U))
+    context = np.concatenate((np.array([START], U), symbol[:-1]))
+    context[context == END] = START
+    return context, symbol, np.repeat(np.arange(docs), words.count + 1)
+
+
+def is_rare(codes: np.ndarray) -> np.ndarray:
+    return codes >= U(1 << ID_BITS)
+
+
+def rare_column(code: str) -> Column:
+    return ~F.col(code).between(0, (1 << ID_BITS) - 1)
+
+
 def pairs_of(words: Words, known: Unigrams) -> tuple[np.ndarray, np.ndarray]:
-    """The (context, symbol) pairs of a block and the text of each."""
-    docs = len(words.count)
-    ids = np.full(len(words.doc) + docs, END)
-    at = np.arange(len(words.doc)) + words.doc
-    ids[at] = known.lookup(words.hashes())
-    before = np.concatenate(([START], ids[:-1]))
-    before[before == END] = START
-    doc = np.repeat(np.arange(docs), words.count + 1)
-    return (before.astype(U) << U(ID_BITS)) | ids.astype(U), doc
+    """The (context, symbol) pairs of a block without rare words and the text of each."""
+    context, symbol, doc = coded(words, known)
+    short = ~(is_rare(context) | is_rare(symbol))
+    return (context[short] << U(ID_BITS)) | symbol[short], doc[short]
+
+
+def pair_key(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return mixed(mixed(context + U(1)) * U(0x9E3779B97F4A7C15) + symbol)
 
 
 class Buckets:
@@ -144,7 +165,7 @@ class Buckets:
 
     def __init__(self, known: Unigrams):
         counts = known.counts.copy()
-        counts[START], counts[RARE] = known.counts[END], max(known.tokens - known.counts.sum(), 0)
+        counts[START] = known.counts[END]
         self.parts = (counts // (BUCKET_TOKENS // 4) + 1).astype(U)
         self.n = U(known.tokens // BUCKET_TOKENS + 1)
 
@@ -216,8 +237,31 @@ def pair_counts(docs: DataFrame, known, buckets) -> DataFrame:
     return docs.mapInArrow(count, schema).groupBy("bucket").applyInArrow(merge, schema)
 
 
+def rare_pair_counts(docs: DataFrame, counts: DataFrame, known) -> DataFrame:
+    """``context``, ``symbol`` and ``n`` for every pair with a rare word;
+    ``times`` is how often its rare word (the symbol, if both are) occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            context, symbol, _ = coded(Words(batch.column("text"), fold=True), known.value)
+            rare = is_rare(context) | is_rare(symbol)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(context[rare])), pa.array(signed(symbol[rare]))], ["context", "symbol"])
+
+    pairs = docs.mapInArrow(run, "context long, symbol long").groupBy("context", "symbol").agg(F.count("*").alias("n"))
+    # The key is a rare word, so that no key has many rows.
+    word = F.when(rare_column("symbol"), F.col("symbol")).otherwise(F.col("context"))
+    return pairs.withColumn("word", word).join(counts.select("word", F.col("n").alias("times")), "word").drop("word")
+
+
+def symbol_p(symbol: np.ndarray, times: np.ndarray, known: Unigrams) -> np.ndarray:
+    """Unigram probabilities of the symbols of ``rare_pair_counts``."""
+    rare = is_rare(symbol)
+    own = times * factor_of(times, known.factor) / max(known.tokens, 1)
+    return np.where(rare, own, 10.0 ** known.log_p[np.where(rare, U(END), symbol).astype(np.int64)])
+
+
 def bucket_batch(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-    bucket, pairs, counts = zip(*rows)
+    bucket, pairs, counts = zip(*rows) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(pairs, pa.binary()), pa.array(counts, pa.binary())], ["bucket", "pairs", "counts"])
 
 
@@ -240,15 +284,28 @@ class Contexts(NamedTuple):
     factor: np.ndarray
 
 
-def contexts(table: DataFrame, known) -> Contexts:
-    """Backoff weights that make each context's probabilities add up to 1."""
+def weights(total: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of the contexts' divisors and backoff weights, from their tokens,
+    these after discounting, and the unigram probability of what follows them."""
+    full = (total > 0) & (total - kept < 1e-9 * total)  # only counts beyond the discounts: one more token is set aside
+    total = total + full
+    left, rest = np.where(total > 0, 1 - kept / np.maximum(total, 1), 1.0), np.maximum(1 - seen, 1e-300)
+    everything = rest < 1e-12  # no symbol is left to back off to
+    with np.errstate(divide="ignore"):
+        return np.log10(np.where(everything & (total > 0), np.maximum(kept, 1e-300), np.maximum(total, 1))), np.log10(left / rest)
+
+
+def contexts(table: DataFrame, rare_pairs: DataFrame, known) -> tuple[Contexts, DataFrame]:
+    """Backoff weights that make each context's probabilities add up to 1: by id,
+    and for rare words as a table of ``word``, ``log_total`` and ``log_weight``."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = np.bincount(np.minimum(merged(batch)[1], DISCOUNTED + 2))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["r", "n"])
 
-    of_count = table.mapInArrow(sizes, "r long, n long").groupBy("r").agg(F.sum("n").alias("n")).toPandas()
+    rare_sizes = rare_pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("r")).agg(F.count("*").alias("n"))
+    of_count = table.mapInArrow(sizes, "r long, n long").unionByName(rare_sizes).groupBy("r").agg(F.sum("n").alias("n")).toPandas()
     factor = discounts(dict(zip(of_count["r"].tolist(), of_count["n"].tolist())))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,74 +315,120 @@ def contexts(table: DataFrame, known) -> Contexts:
             if not len(pairs):
                 continue
             context, symbol = (pairs >> U(ID_BITS)).astype(np.int64), (pairs & U((1 << ID_BITS) - 1)).astype(np.int64)
-            first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
-            parts = [np.add.reduceat(x, first) for x in (n, n * factor_of(n, factor), p[symbol])]
-            yield pa.RecordBatch.from_arrays([pa.array(context[first]), *map(pa.array, parts)], ["context", "total", "kept", "seen"])
-
-    size = len(known.value.counts)
-    total, kept, seen = np.zeros((3, size))
-    # At most a row for each symbol of the vocabulary.
-    rows = table.mapInArrow(sums, "context long, total long, kept double, seen double").groupBy("context").agg(*(F.sum(c).alias(c) for c in ("total", "kept", "seen"))).toPandas()
-    at = rows["context"].to_numpy()
-    total[at], kept[at], seen[at] = rows["total"], rows["kept"], rows["seen"]
-    full = (total > 0) & (total - kept < 1e-9 * total)  # only counts beyond the discounts: one more token is set aside
-    total = total + full
-    left, rest = np.where(total > 0, 1 - kept / np.maximum(total, 1), 1.0), np.maximum(1 - seen, 1e-300)
-    everything = rest < 1e-12  # no symbol is left to back off to
-    with np.errstate(divide="ignore"):
-        return Contexts(np.log10(np.where(everything & (total > 0), np.maximum(kept, 1e-300), np.maximum(total, 1))), np.log10(left / rest), factor)
+            yield summed(context, n, p[symbol])
+
+    def rare_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            context, symbol, n, times = (batch.column(c).to_numpy() for c in ("context", "symbol", "n", "times"))
+            order = np.argsort(context, kind="stable")
+            yield summed(context[order], n[order], symbol_p(unsigned(symbol), times, known.value)[order])
+
+    def summed(context: np.ndarray, n: np.ndarray, p: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
+        parts = [np.add.reduceat(x, first) for x in (n, n * factor_of(n, factor), p)]
+        return pa.RecordBatch.from_arrays([pa.array(context[first]), *map(pa.array, parts)], ["word", "total", "kept", "seen"])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = weights(*(batch.column(c).to_numpy().astype(float) for c in ("total", "kept", "seen")))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), *map(pa.array, found)], ["word", "log_total", "log_weight"])
+
+    schema = "word long, total long, kept double, seen double"
+    rows = table.mapInArrow(sums, schema).unionByName(rare_pairs.mapInArrow(rare_sums, schema))
+    rows = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("total", "kept", "seen")))
+    rows = stored(rows.mapInArrow(weigh, "word long, log_total double, log_weight double"))
+    log_total, log_weight = np.zeros((2, len(known.value.counts)))
+    head = rows.where(~rare_column("word")).toPandas()  # at most a row for each id
+    at = head["word"].to_numpy()
+    log_total[at], log_weight[at] = head["log_total"], head["log_weight"]
+    return Contexts(log_total, log_weight, factor), rows.where(rare_column("word"))
 
 
-def score_words(docs: DataFrame, counts: DataFrame, known) -> DataFrame:
+def score_rare_pairs(docs: DataFrame, rare_pairs: DataFrame, rare_contexts: DataFrame, known, held) -> DataFrame:
+    """For each text's pairs with a rare word that training has: by how much
+    their log10 probability differs from that of an unseen pair."""
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, symbol, n, times, log_total, log_weight = (batch.column(c).to_numpy() for c in ("context", "symbol", "n", "times", "log_total", "log_weight"))
+            context, symbol, c = unsigned(context), unsigned(symbol), held.value
+            rare = is_rare(context)
+            at = np.where(rare, U(START), context).astype(np.int64)
+            unseen = np.where(rare, log_weight, c.log_weight[at]) + np.log10(symbol_p(symbol, times, known.value))
+            gain = np.log10(n * factor_of(n, c.factor)) - np.where(rare, log_total, c.log_total[at]) - unseen
+            yield pa.RecordBatch.from_arrays([pa.array(signed(pair_key(context, symbol))), pa.array(gain)], ["pair", "gain"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            context, symbol, doc = coded(Words(batch.column("text"), fold=True), known.value)
+            rare = is_rare(context) | is_rare(symbol)
+            ids = batch.column("doc_id").to_numpy()[doc[rare]]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(signed(pair_key(context[rare], symbol[rare])))], ["doc_id", "pair"])
+
+    # Every rare word of the training texts is a context too; again no key has many rows.
+    word = F.when(rare_column("context"), F.col("context")).otherwise(F.col("symbol"))
+    seen = rare_pairs.withColumn("word", word).join(rare_contexts, "word").mapInArrow(gains, "pair long, gain double")
+    return docs.mapInArrow(send, "doc_id long, pair long").join(seen, "pair").select("doc_id", F.col("gain").alias("score"))
+
+
+def score_words(docs: DataFrame, counts: DataFrame, rare_contexts: DataFrame, known, held) -> DataFrame:
     """For each text its tokens, known tokens, the sum of the smoothed unigram
-    baseline and what rare words add within their class, in partial sums."""
+    baseline and the score of its pairs with a rare word as if they were unseen,
+    in partial sums."""
     k = known.value
     base = np.log10((k.counts + 0.5) / (k.tokens + 0.5 * (k.types + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            words = Words(batch.column("text"), fold=True)
-            hashes = words.hashes()
-            ids = known.value.lookup(hashes)
-            rare = ids == RARE
-            sums = words.per_doc(np.where(rare, 0.0, base[ids])) + base[END]
-            held = words.per_doc(~rare) + (k.tokens > 0)
-            one = mixed(hashes[rare]) ^ mixed(words.doc[rare].astype(U))
-            _, at, n = np.unique(one, return_index=True, return_counts=True)
+            context, symbol, doc = coded(Words(batch.column("text"), fold=True), known.value)
             ids_of = batch.column("doc_id").to_numpy()
+            rare, after_rare = is_rare(symbol), is_rare(context)
+            ids, before = np.where(rare, U(END), symbol).astype(np.int64), np.where(after_rare, U(START), context).astype(np.int64)
+            per_doc = lambda values: np.bincount(doc, values, len(ids_of))
+            score = np.where(after_rare & ~rare, known.value.log_p[ids], 0.0) + np.where(rare & ~after_rare, held.value.log_weight[before], 0.0)
+            known_tokens = per_doc(~rare).astype(np.int64) * (k.tokens > 0)
+            one = mixed(symbol[rare]) ^ mixed(doc[rare].astype(U))
+            _, at, n = np.unique(one, return_index=True, return_counts=True)
+            none = np.zeros(len(at), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate((ids_of, ids_of[words.doc[rare][at]]))),
-                    pa.array(np.concatenate((words.count + 1, np.zeros(len(at), np.int64)))),
-                    pa.array(np.concatenate((held, np.zeros(len(at), np.int64)))),
-                    pa.array(np.concatenate((sums, np.zeros(len(at))))),
-                    pa.array(np.concatenate((np.zeros(len(ids_of), np.int64), signed(hashes[rare][at])))),
+                    pa.array(np.concatenate((ids_of, ids_of[doc[rare][at]]))),
+                    pa.array(np.concatenate((np.bincount(doc, minlength=len(ids_of)), none))),
+                    pa.array(np.concatenate((known_tokens, none))),
+                    pa.array(np.concatenate((per_doc(np.where(rare, 0.0, base[ids])), none))),
+                    pa.array(np.concatenate((per_doc(score), none))),
+                    pa.array(np.concatenate((np.zeros(len(ids_of), np.int64), signed(symbol[rare][at])))),
                     pa.array(np.concatenate((np.zeros(len(ids_of), np.int64), n))),
                 ],
-                ["doc_id", "n_tokens", "n_known", "base", "word", "times"],
+                ["doc_id", "n_tokens", "n_known", "base", "score", "word", "times"],
             )
 
-    rows = docs.mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, word long, times long")
-    whole = rows.where("times = 0").select("doc_id", "n_tokens", "n_known", "base", F.lit(0.0).alias("score"))
+    rows = docs.mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, score double, word long, times long")
+    whole = rows.where("times = 0").select("doc_id", "n_tokens", "n_known", "base", "score")
     n = F.coalesce("n", F.lit(0))
     factor = F.element_at(F.array(*(F.lit(float(x)) for x in k.factor)), F.least(n + 1, F.lit(len(k.factor))).cast("int"))
     own = F.when(n == 0, F.lit(k.unseen)).otherwise(n * F.when(n < len(k.factor), factor).otherwise(1.0) / max(k.tokens, 1))
     rare = (
         rows.where("times > 0")
+        .select("doc_id", "word", "times")
         .join(counts, "word", "left")
+        .join(rare_contexts, "word", "left")
         .select(
             "doc_id",
             F.lit(0).cast("long").alias("n_tokens"),
             F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
             (F.col("times") * F.log10((n + 0.5) / (k.tokens + 0.5 * (k.types + 1)))).alias("base"),
-            (F.col("times") * (F.log10(own) - F.lit(float(k.log_p[RARE])))).alias("score"),
+            (F.col("times") * (F.log10(own) + F.coalesce("log_weight", F.lit(0.0)))).alias("score"),
         )
     )
     return whole.unionByName(rare)
 
 
 def score_pairs(docs: DataFrame, table: DataFrame, known, buckets, held) -> DataFrame:
-    """Partial sums of the pairs' log10 probabilities for each text."""
+    """Partial sums of the log10 probabilities of pairs without rare words for
+    each text."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, size=1 << 22):
@@ -338,6 +441,8 @@ def score_pairs(docs: DataFrame, table: DataFrame, known, buckets, held) -> Data
                 own, short = np.unique(doc[i], return_inverse=True)
                 rows.append((b, rising(pairs[i]), packed(short)))
                 there.append(packed(ids[own].view(U)))
+            if not rows:
+                continue
             group = pa.array(np.full(len(rows), ids[0]))
             yield pa.RecordBatch.from_arrays([*bucket_batch(rows).columns, pa.array(there, pa.binary()), group], ["bucket", "pairs", "docs", "ids", "block"])
 
@@ -391,13 +496,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     known = sc.broadcast(unigrams(counts, train.count()))
     buckets = sc.broadcast(Buckets(known.value))
     table = stored(pair_counts(train, known, buckets))
-    held = sc.broadcast(contexts(table, known))
+    rare_pairs = stored(rare_pair_counts(train, counts, known))
+    by_id, rare_contexts = contexts(table, rare_pairs, known)
+    held = sc.broadcast(by_id)
     docs = texts(docs)
-    pairs = score_pairs(docs, table, known, buckets, held)
+    pairs = score_pairs(docs, table, known, buckets, held).unionByName(score_rare_pairs(docs, rare_pairs, rare_contexts, known, held))
     zero = F.lit(0).cast("long")
     pairs = pairs.select("doc_id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "score")
     return (
-        score_words(docs, counts, known)
+        score_words(docs, counts, rare_contexts, known, held)
         .unionByName(pairs)
         .groupBy("doc_id")
         .agg(

@@ -7,7 +7,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -145,27 +145,37 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
-def test_backoff_contexts_add_up_to_one(spark, docs, texts, empty, monkeypatch):
-    monkeypatch.setattr(backoff, "VOCABULARY", 150)
-    train = backoff.texts(docs)
-    counts = backoff.word_counts(train).cache()
-    known = spark.sparkContext.broadcast(backoff.unigrams(counts, train.count()))
-    table = backoff.pair_counts(train, known, spark.sparkContext.broadcast(backoff.Buckets(known.value))).collect()
-    held = backoff.contexts(spark.createDataFrame(table, "bucket long, pairs binary, counts binary"), known)
-    unigram = 10**known.value.log_p
-    assert unigram.sum() == pytest.approx(1)
-    total = defaultdict(float)
-    unseen = defaultdict(lambda: unigram.copy())
-    for row in table:
-        for pair, n in zip(backoff.risen(row.pairs).tolist(), backoff.unpacked(row.counts)):
-            context, symbol = pair >> backoff.ID_BITS, pair & ((1 << backoff.ID_BITS) - 1)
-            total[context] += float(n * backoff.factor_of(np.array([n]), held.factor)[0]) / 10 ** held.log_total[context]
-            unseen[context][symbol] = 0
-    for context, seen in total.items():
-        assert seen + 10 ** held.log_weight[context] * unseen[context].sum() == pytest.approx(1, abs=1e-6)
-    scored = backoff.score_texts(docs, F.col("doc_id") % 5 != 1).collect()
-    assert {r.doc_id: r.n_tokens for r in scored} == {i: len(words(t)) + 1 for i, t in enumerate(texts)}
-    assert all(np.isfinite(r.score) and r.score > r.base_score * 2 - 10 for r in scored)
+@pytest.mark.parametrize("vocabulary", [0, 150, 1 << 18])
+def test_backoff_equals_brute_force(docs, texts, empty, monkeypatch, vocabulary):
+    monkeypatch.setattr(backoff, "VOCABULARY", vocabulary)
+    fold = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in words(t)] + [""]
+    train = [fold(t) for i, t in enumerate(texts) if i % 5 != 1]
+    single = Counter(w for t in train for w in t)
+    follows = defaultdict(Counter)
+    for t in train:
+        for a, b in zip([None, *t], t):
+            follows[a][b] += 1
+    factor = backoff.discounts(Counter(single.values()))
+    pair_factor = backoff.discounts(Counter(n for own in follows.values() for n in own.values()))
+    kept = lambda n, f: n * (f[n] if n < len(f) else 1.0)
+    tokens = sum(single.values())
+    p = {w: kept(n, factor) / tokens for w, n in single.items()}
+    unseen = 1 - sum(p.values())
+    model, weight = {}, {}
+    for a, own in follows.items():
+        total = sum(own.values())
+        total += sum(kept(n, pair_factor) for n in own.values()) > total - 1e-9 * total
+        model[a] = {b: kept(n, pair_factor) / total for b, n in own.items()}
+        weight[a] = (1 - sum(model[a].values())) / (1 - sum(p[b] for b in own))
+        assert sum(model[a].values()) + weight[a] * (unseen + sum(q for b, q in p.items() if b not in own)) == pytest.approx(1)
+    scored = {r.doc_id: r for r in backoff.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
+    assert len(scored) == len(texts)
+    for i, t in enumerate(texts):
+        t = fold(t)
+        want = sum(np.log10(model.get(a, {}).get(b) or weight.get(a, 1) * p.get(b, unseen)) for a, b in zip([None, *t], t))
+        base = sum(np.log10((single[b] + 0.5) / (tokens + 0.5 * (len(single) + 1))) for b in t)
+        assert (scored[i].n_tokens, scored[i].n_known) == (len(t), sum(b in single for b in t))
+        assert (scored[i].score, scored[i].base_score) == pytest.approx((want, base))
     assert backoff.score_texts(empty, F.lit(True)).count() == 0
 
 
