@@ -35,9 +35,11 @@ CENTRAL = 0.75  # share of a group that its estimate rests on
 STEPS = 6
 GROUP_ROWS = 200  # texts that a group needs for an estimate of its own
 #: Transformed statistics, each with the spread below which differences do not count.
-FEATURES = {"word_length": 0.05, "symbols": 0.02, "other_letters": 0.03, "same_lines": 0.15, "repeats": 0.15}
+#: Those of lines and repeats come in whole steps: an eighth of a short text, whose
+#: root has a rounding spread of sqrt(1/8) / sqrt(12).
+FEATURES = {"word_length": 0.05, "symbols": 0.02, "other_letters": 0.03, "same_lines": 0.1, "repeats": 0.1}
 MEDIAN = 4.351  # of the chi-squared distribution with as many degrees of freedom as features
-CUTOFF = 60.0  # squared distance; ordinary short texts stay well below
+CUTOFF = 20.515  # squared distance: the same distribution's 99.9 % quantile
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
