@@ -8,7 +8,8 @@ only lower the determinant. Texts too far from their group's centre by
 Mahalanobis distance are rejected.
 
 Groups with few texts use their language's estimate, languages with few texts
-that of the whole corpus. Everything is columns and aggregates: a group's
+that of the whole corpus; these rest on all texts of the language or corpus that
+pass the fixed rules. Everything is columns and aggregates: a group's
 quantiles and moments are combined from partial sums, whatever its size.
 
 Null texts have no words and fail the fixed rules. Null languages and sources
@@ -108,20 +109,31 @@ def features(stats: DataFrame) -> DataFrame:
     )
 
 
+def group_name(*columns: str) -> Column:
+    return F.to_json(F.struct(F.lit(len(columns)).alias("level"), *columns))
+
+
 def grouped(rows: DataFrame, least: int) -> DataFrame:
-    """Add ``group``: language and source, or less where those have few rows."""
-    pair = rows.groupBy("lang", "source").count()
+    """Add ``group``: language and source, or less where too few of their rows
+    pass the fixed rules."""
+    pair = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("count"))
     lang = pair.groupBy(F.col("lang").alias("_lang")).agg(F.sum("count").alias("lang_count"))
     names = pair.join(lang, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-        F.col("lang").alias("_lang"),
-        F.col("source").alias("_source"),
-        F.when(F.col("count") >= least, F.to_json(F.struct("lang", "source")))
-        .when(F.col("lang_count") >= least, F.to_json(F.struct("lang")))
-        .otherwise("all")
+        group_name("lang", "source").alias("_name"),
+        F.when(F.col("count") >= least, group_name("lang", "source"))
+        .when(F.col("lang_count") >= least, group_name("lang"))
+        .otherwise(group_name())
         .alias("group"),
     )
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(names, same, "left").drop("_lang", "_source").withColumn("group", F.coalesce("group", F.lit("all")))
+    return rows.join(names, group_name("lang", "source") == F.col("_name")).drop("_name")
+
+
+def members(rows: DataFrame) -> DataFrame:
+    """The rows that each group's estimate rests on: all of its language and
+    source, its language, or the corpus that pass the fixed rules."""
+    every = F.explode(F.array(group_name("lang", "source"), group_name("lang"), group_name()))
+    ordinary = rows.where("NOT base_failed").select(every.alias("group"), *FEATURES)
+    return ordinary.join(rows.select("group").distinct(), "group")
 
 
 def spread(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -177,8 +189,7 @@ def quality_rules(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     stats = stored(text_statistics(docs).withColumn("base_failed", failed))
     rows = stored(grouped(features(stats), GROUP_ROWS))
-    ordinary = rows.where("NOT base_failed").select("group", *FEATURES)
-    estimate = stored(minimum_covariance(ordinary))
+    estimate = stored(minimum_covariance(stored(members(rows))))
     judged = rows.join(estimate, "group", "left").withColumn("distance", distance(list(FEATURES)) / F.col("scale"))
     return judged.select(
         "doc_id",

@@ -240,17 +240,18 @@ def test_text_rules_equal_brute_force(docs, texts, empty):
     assert outliers.quality_rules(empty).count() == 0
 
 
-def test_outliers_by_lines(spark):
+def test_outliers_by_lines_and_in_small_groups(spark):
     r = random.Random(7)
     word = lambda: "".join(r.choices("abcdefgh", k=r.randint(3, 7)))
     text = lambda: "\n".join(" ".join(word() for _ in range(6)) for _ in range(15))
     few = [word() for _ in range(12)]
     same_lines = "\n".join(r.choice(few) for _ in range(90))
+    symbols = " ".join(word() + "#$%" for _ in range(90))
     rows = [(i, text(), "en", "large") for i in range(400)]
-    rows += [(400, same_lines, "en", "large")]
+    rows += [(400, same_lines, "en", "large"), (401, symbols, "en", "one text"), (402, text(), "en", "another"), (403, symbols, "xx", "large"), (404, text(), "yy", None)]
     got = {x.doc_id: x for x in outliers.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert not any(got[i].base_failed for i in got)
-    assert [got[i].kept for i in range(400, 401)] == [False]
+    assert [got[i].kept for i in range(400, 405)] == [False, False, True, False, True]
     assert sum(got[i].kept for i in range(400)) >= 390
 
 
