@@ -80,8 +80,9 @@ class WordIds:
         if len(self.known) + len(new) > KNOWN_WORDS:  # what is forgotten is encoded again
             self.known.clear()
             new = {w for ws in split for w in ws}
-        # Punctuation after a word's last letter is a pre-token of its own.
-        stems = ((w, w.rstrip(punctuation)) for w in new)
+        # Punctuation after a word's last letter is a pre-token of its own, unless
+        # it belongs to a special string such as <|endoftext|>, which is one token.
+        stems = ((w, w.rstrip(punctuation)) for w in new if "<|" not in w)
         ends = {w: (stem, w[len(stem) :]) for w, stem in stems if stem != w and "a" <= stem[-1:] <= "z"}
         self.encode(list(((new - ends.keys()) | {part for w in ends.values() for part in w}) - self.known.keys()))
         self.known.update((w, self.known[stem] + self.known[tail]) for w, (stem, tail) in ends.items())

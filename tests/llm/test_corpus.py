@@ -43,7 +43,7 @@ def texts():
             w[5:5] = passage
         out.append(w)
     out = [r.choice((" ", "\n", " \t ")).join(w) for w in out]
-    return [*out, None, "", " \n ", "word", "word", "a " * 3000, "x" * 5000, "password = 'hunter2hunter2' ok", "é\x00日本 <s>"]
+    return [*out, None, "", " \n ", "word", "word", "a " * 3000, "x" * 5000, "password = 'hunter2hunter2' ok", "é\x00日本 <s>", "one <|endoftext|> two<|startoftext|>, <|endoftext|>. End<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
