@@ -15,9 +15,11 @@ from staylens.llm import (
     neighbours,
     outliers,
     packing,
+    phrases,
     quality_model,
     repeated_spans,
     secrets,
+    simhash,
     token_counts,
 )
 from staylens.llm.store import table
@@ -92,3 +94,15 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return neighbours.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, as hexadecimal digits, and the component of
+    similar fingerprints that it belongs to."""
+    found = simhash.simhash_components(table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The most tightly bound phrases of every language."""
+    return phrases.collocations(table(spark, root, "documents"))

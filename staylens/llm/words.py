@@ -119,3 +119,25 @@ def signed(x: np.ndarray) -> np.ndarray:
 
 def unsigned(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x, dtype=np.int64).view(U)
+
+
+def spaced(words: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kept words with one space after each: the bytes, where each kept word
+    starts in them, and how many words each text keeps."""
+    keep = np.ones(len(words.start), bool) if keep is None else keep
+    size = (words.end - words.start)[keep] + 1
+    start = np.cumsum(size) - size
+    data = words.data[np.minimum(np.arange(size.sum()) + np.repeat(words.start[keep] - start, size), len(words.data) - 1)]
+    data[start + size - 1] = 32
+    return data, start, words.per_doc(keep.astype(np.int64))
+
+
+def joined(words: Words, keep: np.ndarray | None = None) -> pa.Array:
+    """The kept words of each text, joined by one space."""
+    data, start, count = spaced(words, keep)
+    first = np.concatenate(([0], np.cumsum(count)))
+    at = np.append(start, len(data))[first]
+    inner = np.ones(len(data), bool)
+    inner[at[1:][count > 0] - 1] = False  # no space after a text's last word
+    offsets = at - np.concatenate(([0], np.cumsum(count > 0)))
+    return pa.LargeStringArray.from_buffers(len(count), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inner]))
