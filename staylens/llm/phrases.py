@@ -77,10 +77,9 @@ def counted_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
-def suffixes(docs: DataFrame, common: np.ndarray, longest: int) -> DataFrame:
-    """``route``, the keys ``k0``, ``k1``... of a suffix's words (zero beyond its
-    end), and its weight ``n``. The upper half of the route stands for the words
-    that suffixes are dealt by, the lower half for the next word."""
+def suffixes(docs: DataFrame, longest: int) -> DataFrame:
+    """The keys ``k0``, ``k1``... of a suffix's words, zero beyond its end, and its
+    weight ``n``. Suffixes too short for a phrase are left out."""
     names = [f"k{i}" for i in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,20 +92,13 @@ def suffixes(docs: DataFrame, common: np.ndarray, longest: int) -> DataFrame:
                 keys.append(following)
             inner = keys[LEADING - 1] > 0
             keys = [k[inner] for k in keys]
-            lead = np.zeros(len(keys[0]), U)
-            for k in keys[:LEADING]:
-                lead = mixed(lead * U(0x9E3779B97F4A7C15) + k)
-            whole = lead
-            for k in keys[LEADING:]:
+            whole = np.zeros(len(keys[0]), U)
+            for k in keys:
                 whole = mixed(whole * U(0x9E3779B97F4A7C15) + k)
             _, at, n = np.unique(whole, return_index=True, return_counts=True)
-            keys, lead = [k[at] for k in keys], lead[at]
-            following = mixed(keys[LEADING] + lead) if longest > LEADING else lead
-            frequent = np.logical_and.reduce([np.isin(k, common) for k in keys[:LEADING]])
-            route = (np.where(frequent, following, lead) >> U(33) << U(32)) | (following & U(0xFFFFFFFF))
-            yield pa.RecordBatch.from_arrays([*(pa.array(signed(x)) for x in (route, *keys)), pa.array(n)], ["route", *names, "n"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(signed(k[at])) for k in keys), pa.array(n)], [*names, "n"])
 
-    return docs.mapInArrow(run, f"route long, {', '.join(f'{n} long' for n in names)}, n long")
+    return docs.mapInArrow(run, f"{', '.join(f'{n} long' for n in names)}, n long")
 
 
 def frequent_parts(keys: np.ndarray, weight: np.ndarray, start: np.ndarray, partial: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -181,7 +173,15 @@ def counted_phrases(rows: DataFrame, common: np.ndarray, longest: int, least: in
         if rows_held:
             yield from count(pa.Table.from_batches(held), (open_part, False))
 
-    dealt = rows.repartition(F.shiftright("route", 32)).sortWithinPartitions("route")
+    # The upper half of the route stands for the words that suffixes are dealt by,
+    # the lower half for the next word. It is worked out on both sides of the shuffle.
+    known = signed(common).tolist()
+    frequent = F.lit(True)
+    for c in names[:LEADING]:
+        frequent &= F.col(c).isin(known)
+    lead = F.shiftright(F.when(frequent, F.xxhash64(*names[: LEADING + 1])).otherwise(F.xxhash64(*names[:LEADING])), 32)
+    route = F.shiftleft(lead, 32).bitwiseOR(F.xxhash64(names[min(LEADING, longest - 1)]).bitwiseAND(F.lit(0xFFFFFFFF)))
+    dealt = rows.repartition(lead).withColumn("route", route).sortWithinPartitions("route")
     found = dealt.mapInArrow(run, "words array<long>, n long")
     return found.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -199,7 +199,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     often = vocabulary.where(F.col("n") * COMMON > everything).select("key").collect()  # fewer than COMMON words
     common = np.array([r["key"] for r in often], np.int64).view(U)
     single = vocabulary.where(F.col("n") >= least).select(F.array("key").alias("words"), "n", "lang")
-    phrases = counted_phrases(suffixes(docs, common, longest), common, longest, least, at_once)
+    phrases = counted_phrases(suffixes(docs, longest), common, longest, least, at_once)
     frequent = stored(single.unionByName(phrases.withColumn("lang", F.lit(None).cast("string"))))
 
     candidates = frequent.where(F.size("words") > 1).select("words", F.col("n").alias("a"))
