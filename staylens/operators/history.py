@@ -70,3 +70,9 @@ def listing_history(listings: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"),
         *VERSIONED,
     )
+
+
+def latest_rows(df: DataFrame, key: str = "id", stamp: str = "ingested_at") -> DataFrame:
+    """The newest row of each key; rows that tie are copies of one another."""
+    newest = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(stamp)))
+    return df.withColumn("_nth", newest).where("_nth = 1").drop("_nth")
