@@ -26,12 +26,14 @@ class RentalJobs:
         raw_root: str,
         store: TableStore | None = None,
         drop_empty_columns: bool = False,
+        raw: RawTables | None = None,
     ):
-        """``drop_empty_columns`` applies the clean tables' rule of dropping
+        """``raw`` replaces the tables of the raw folder, for example by those of
+        ``ingest.LoadedTables``. ``drop_empty_columns`` applies the clean tables' rule of dropping
         listing columns without any value; it costs one scan and only
         matters for jobs that keep every column (the written tables)."""
         self.spark = spark
-        self.raw = RawTables(spark, raw_root)
+        self.raw = raw or RawTables(spark, raw_root)
         self.store = store or TableStore(spark)
         self.drop_empty_columns = drop_empty_columns
 
