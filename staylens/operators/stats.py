@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import special
-from staylens.operators.keys import dense_keys, prefix_sums
+from staylens.operators.keys import prefix_sums
 
 # --- building blocks --------------------------------------------------------
 
@@ -347,72 +347,3 @@ def review_count_price_groups(
 
 def category_counts(df: DataFrame, col: str = "room_type") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), col)
-
-
-# --- bootstrap --------------------------------------------------------------
-
-_POISSON_MAX = 16
-
-
-def _poisson1_thresholds() -> list[float]:
-    """Cumulative probabilities of Poisson(1) for k = 0..15."""
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(_POISSON_MAX):
-        total += term
-        out.append(total)
-        term /= k + 1
-    return out
-
-
-def poisson1(u: Column) -> Column:
-    """Inverse-CDF draw of a Poisson(1) weight from a uniform ``u``."""
-    expr = F.lit(_POISSON_MAX)
-    for k, p in reversed(list(enumerate(_poisson1_thresholds()))):
-        expr = F.when(u < F.lit(p), F.lit(k)).otherwise(expr)
-    return expr
-
-
-def bootstrap_mean_ci(
-    values: DataFrame,
-    replicates: int = 10_000,
-    level: float = 0.95,
-    seed: int = 42,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Percentile bootstrap interval of the mean per group ``g``.
-
-    Resampling uses Poisson(1) weights (the Poisson bootstrap): every row
-    gets an independent weight per replicate, drawn from a hash of
-    (seed, row key, replicate), and a replicate mean is sum(w x) / sum(w).
-    Weights are summed per (group, replicate) map-side, so neither a large
-    group nor the replicate rows are ever shuffled whole. Row keys come from
-    a dense numbering in (group, value) order, so the draws do not depend on
-    the partitioning.
-    """
-    keyed = dense_keys(
-        values, [F.col("g").asc_nulls_first(), F.col("x").asc()], "_row", partitions
-    )
-    reps = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b")
-    draws = keyed.select("g", "x", "_row", reps)
-    h = F.xxhash64(F.lit(seed), F.col("_row"), F.col("_b"))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    w = poisson1(u)
-    per_rep = (
-        draws.withColumn("_w", w)
-        .where(F.col("_w") > 0)
-        .groupBy("g", "_b")
-        .agg((F.sum(F.col("_w") * F.col("x")) / F.sum("_w")).alias("_m"))
-    )
-    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = per_rep.groupBy(F.col("g").alias("_g")).agg(F.percentile("_m", [lo, hi]).alias("_ci"))
-    base = values.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_price"))
-    out = base.join(ci, base["g"].eqNullSafe(ci["_g"]), "left")
-    lower, upper = F.col("_ci")[0], F.col("_ci")[1]
-    return out.select(
-        "g",
-        "n",
-        "mean_price",
-        lower.alias("ci_lower"),
-        upper.alias("ci_upper"),
-        (upper - lower).alias("ci_width"),
-    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.operators import stats
+from staylens.operators.bootstrap import bootstrap_mean_ci
 from staylens.plans.context import RentalJobs
 from staylens.plans.sql_views import STAR_VIEWS
 
@@ -105,7 +106,7 @@ def bootstrap_by_room_type(
 ) -> DataFrame:
     dl = stats.priced(_jobs(spark, raw_root).dim_listing)
     values = dl.select(F.col("room_type").alias("g"), F.col("price_base").alias("x"))
-    ci = stats.bootstrap_mean_ci(values, replicates)
+    ci = bootstrap_mean_ci(values, replicates)
     return ci.select(F.col("g").alias("room_type"), "n", "mean_price", "ci_lower", "ci_upper", "ci_width").orderBy(
         F.desc("mean_price")
     )
@@ -115,7 +116,7 @@ def bootstrap_by_neighbourhood(
     spark: SparkSession, raw_root: str, replicates: int = NEIGHBOURHOOD_REPLICATES, top: int = 10
 ) -> DataFrame:
     values = stats.min_group_filter(_neighbourhood_values(_jobs(spark, raw_root)), MIN_GROUP_ROWS)
-    ci = stats.bootstrap_mean_ci(values, replicates).withColumnRenamed("g", "neighbourhood")
+    ci = bootstrap_mean_ci(values, replicates).withColumnRenamed("g", "neighbourhood")
     # One row per neighbourhood: the ranking windows run over that small table.
     hi = Window.orderBy(F.desc("mean_price"), F.asc("neighbourhood"))
     lo = Window.orderBy(F.asc("mean_price"), F.asc("neighbourhood"))

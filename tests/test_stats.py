@@ -6,9 +6,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from staylens.operators import stats
+from staylens.operators.bootstrap import bootstrap_mean_ci, draws_of_part, resampled_sums
 
 
 def _values(spark, groups: dict):
@@ -109,7 +111,7 @@ def test_bootstrap_interval_bounds(spark):
     small = [5.0, 7.0, 9.0]
     single = [42.0]
     values = _values(spark, {1: big, 2: small, 3: single})
-    out = {r["g"]: r for r in stats.bootstrap_mean_ci(values, replicates=2000).collect()}
+    out = {r["g"]: r for r in bootstrap_mean_ci(values, replicates=2000).collect()}
     mean = sum(big) / len(big)
     sigma = math.sqrt(sum((x - mean) ** 2 for x in big) / len(big))
     half = 1.96 * sigma / math.sqrt(len(big))
@@ -123,11 +125,35 @@ def test_bootstrap_interval_bounds(spark):
 
 def test_bootstrap_does_not_depend_on_partitioning(spark):
     values = _values(spark, {1: [float(i % 17) for i in range(300)], 2: [1.0, 2.0, 2.0, 9.0]})
-    a = sorted(stats.bootstrap_mean_ci(values, 500, partitions=3).collect())
-    b = sorted(stats.bootstrap_mean_ci(values.repartition(7), 500, partitions=5).collect())
+    a = sorted(bootstrap_mean_ci(values.repartition(3), 500, part=64).collect())
+    b = sorted(bootstrap_mean_ci(values.repartition(7), 500, part=64).collect())
     assert a == b
 
 
+def test_every_resample_has_as_many_draws_as_rows():
+    sizes, seed = [5, 1, 40, 7, 300], [42, 9]
+    draws = np.stack([draws_of_part(sizes, p, 2000, seed) for p in range(len(sizes))])
+    assert (draws.sum(axis=0) == sum(sizes)).all()
+    assert draws.mean(axis=1) == pytest.approx(sizes, rel=0.1)
+    ones = resampled_sums(np.ones(30), np.arange(1, 31), draws[4], seed)
+    assert (ones == draws[4]).all()
+
+
+def test_bootstrap_over_many_parts(spark):
+    """Parts of about ten values give the interval that one part gives."""
+    rng = random.Random(5)
+    xs = [round(rng.lognormvariate(4, 0.5), 1) for _ in range(3000)]
+    values = spark.createDataFrame([(g, x) for g in ("a", None) for x in xs], "g string, x double")
+    for part in (10, 4096):
+        rows = {r["g"]: r for r in bootstrap_mean_ci(values, 3000, part=part).collect()}
+        assert set(rows) == {"a", None}
+        half = 1.96 * np.std(xs) / math.sqrt(len(xs))
+        for r in rows.values():
+            assert r["n"] == len(xs)
+            assert r["ci_lower"] == pytest.approx(np.mean(xs) - half, rel=0.005)
+            assert r["ci_upper"] == pytest.approx(np.mean(xs) + half, rel=0.005)
+
+
 def test_min_group_filter_keeps_groups_of_five(spark):
     values = _values(spark, {1: [1, 2, 3, 4], 2: [1, 2, 3, 4, 5]})
     kept = stats.min_group_filter(values, 5)
