@@ -116,15 +116,15 @@ def nearest_neighbours(
     ``k`` nearest found among all other rows, for every row that is a query."""
     vectors = usable(vectors)
     index = stored(filed(vectors, tables, 1, seed))
-    buckets = index.groupBy("hash_table", "axis").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    buckets = index.groupBy("hash_table", "axis").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"), F.count("*").alias("rows"))
     # One row for each table and axis: bounded by the parameters.
     buckets = stored(buckets)
-    spread = index.join(F.broadcast(buckets), ["hash_table", "axis"]).withColumn("chunk", F.expr("cast(pmod(xxhash64(vec_id), chunks) as int)")).drop("chunks")
+    spread = index.join(F.broadcast(buckets), ["hash_table", "axis"]).withColumn("chunk", F.expr("cast(pmod(xxhash64(vec_id), chunks) as int)")).drop("chunks", "rows")
     probed = (
         filed(vectors.where(is_query), tables, probes, seed)
         .join(F.broadcast(buckets.withColumnRenamed("chunks", "parts")), ["hash_table", "axis"])
         .withColumn("chunk", F.expr("explode(sequence(0, parts - 1))"))
-        .drop("parts")
+        .drop("parts", "rows")
     )
     key = ("hash_table", "axis", "chunk")
     found = (
@@ -135,4 +135,18 @@ def nearest_neighbours(
         .agg(F.max("score").alias("score"))
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = lambda rows: rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = stored(best(found))
+    # Queries whose axes held too few vectors meet all of them, in blocks.
+    total = buckets.where("hash_table = 0").agg(F.sum("rows")).first()[0] or 0
+    full = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
+    short = stored(vectors.where(is_query).join(full, "vec_id", "left_anti"))
+    n = short.count()
+    if not n or total < 2:
+        return found
+    part = lambda size: F.pmod(F.xxhash64("vec_id"), F.lit(-(-size // CHUNK)))
+    every = lambda size: F.explode(F.sequence(*(F.lit(i).cast("long") for i in (0, -(-size // CHUNK) - 1))))
+    asked = short.withColumn("part", part(n)).withColumn("chunk", every(total))
+    held = vectors.withColumn("chunk", part(total)).withColumn("part", every(n))
+    rest = asked.groupBy("part", "chunk").cogroup(held.groupBy("part", "chunk")).applyInArrow(lambda q, b: nearest(q, b, k), "query_id long, vec_id long, score double")
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(best(rest.distinct()))

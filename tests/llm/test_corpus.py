@@ -273,6 +273,18 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 2, 4, 20])
+def test_small_tables_have_all_neighbours(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 24))
+    vectors = spark.createDataFrame([(i, v.tolist(), "k") for i, v in enumerate(x)], "vec_id long, embedding array<double>, part string")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 2 == 0).orderBy("query_id", "rank").collect()
+    cosine = x @ x.T / np.outer(*[np.linalg.norm(x, axis=1)] * 2)
+    want = [(q, int(v)) for q in range(0, n, 2) for v in [v for v in np.argsort(-cosine[q]) if v != q][:5]]
+    if n <= 5:
+        assert [(r.query_id, r.vec_id) for r in got] == want
+    assert [r["rank"] for r in got] == [i % min(5, n - 1) + 1 for i in range(len(want))]
+
+
 def test_crc_fold_matches_zlib(spark):
     from staylens.llm.queries import fold
 
