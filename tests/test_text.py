@@ -67,3 +67,18 @@ def test_correlation_and_fit(spark):
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 4.0)], "sentiment_score double, review_scores_rating double")
     assert text.sentiment_rating_correlation(const).first()["r"] is None
     assert text.sentiment_rating_fit(const).first()["slope"] is None
+
+
+def test_words_are_split_before_letter_case_is_dropped(spark):
+    """Some capitals become a letter and a mark, which is no letter, in lower case."""
+    reviews = spark.createDataFrame([(1, "İstanbul ok"), (2, "ok &amp; ok"), (3, "12")], "id long, comments string").withColumn("date", F.current_date())
+    listed = spark.createDataFrame([("İstanbul", "tr"), ("Ok", "en"), ("ok", "tr")], "word string, language string")
+    got = {r["id"]: r["language"] for r in text.review_languages(reviews, listed).collect()}
+    assert got == {1: "tr", 2: "und", 3: "und"}
+
+
+def test_reviews_are_decoded_once(spark):
+    dated = spark.createDataFrame([(1, 1, "a &amp; b"), (2, 1, "<br/>")], "review_id long, listing_key long, comments string").withColumn("review_date", F.current_date())
+    cleaned = text.clean_review_text(dated)
+    assert [r["comments_clean"] for r in cleaned.collect()] == ["a & b"]
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("decode_html_entities(") == 1
