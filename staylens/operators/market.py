@@ -60,27 +60,33 @@ class ListingSelection:
     accommodates: tuple[float, float] | None = (2, 4)
 
 
-def facet_values(valid: DataFrame) -> dict[str, set[str]]:
-    """The offered values of each facet (distinct non-null values; a small
-    result collected to build the filter)."""
-    out: dict[str, set[str]] = {k: set() for k in FACETS}
-    for row in filter_options(valid).collect():
-        out[row["facet"]].add(row["value"])
-    return out
-
-
-def selection_predicate(sel: ListingSelection, options: dict[str, set[str]]) -> Column:
-    clauses: list[Column] = []
+def _chosen(sel: ListingSelection) -> dict[str, list[str]]:
     lists = {
         "region": sel.regions,
         "neighbourhood": sel.neighbourhoods,
         "room_type": sel.room_types,
         "property_type": sel.property_types,
     }
-    for facet, chosen in lists.items():
-        chosen_set = set(chosen or [])
-        if chosen_set and chosen_set < options.get(facet, set()):
-            clauses.append(F.col(FACETS[facet]).isin(sorted(chosen_set)))
+    return {facet: sorted(set(values)) for facet, values in lists.items() if values}
+
+
+def narrowing_facets(valid: DataFrame, sel: ListingSelection) -> set[str]:
+    """The facets whose chosen values are all offered, but not all that are. One scan
+    tells, and no more than the chosen values is held of any facet."""
+    chosen = _chosen(sel)
+    if not chosen:
+        return set()
+    tests = []
+    for facet, values in chosen.items():
+        c = F.col(FACETS[facet])
+        offered = F.size(F.collect_set(F.when(c.isin(values), c))) == len(values)
+        tests.append((offered & F.coalesce(F.bool_or(~c.isin(values)), F.lit(False))).alias(facet))
+    found = valid.agg(*tests).first()
+    return {facet for facet in chosen if found[facet]}
+
+
+def selection_predicate(sel: ListingSelection, narrowing: set[str]) -> Column:
+    clauses = [F.col(FACETS[facet]).isin(values) for facet, values in _chosen(sel).items() if facet in narrowing]
     if sel.host_type in ("t", "f"):
         clauses.append(F.col("host_is_superhost") == F.lit(sel.host_type))
     for col, rng in (
@@ -100,7 +106,7 @@ def selection_predicate(sel: ListingSelection, options: dict[str, set[str]]) ->
 def listing_filter(valid: DataFrame, sel: ListingSelection | None = None) -> DataFrame:
     """Valid listings passing every clause of the selection."""
     sel = sel or ListingSelection()
-    return valid.where(selection_predicate(sel, facet_values(valid)))
+    return valid.where(selection_predicate(sel, narrowing_facets(valid, sel)))
 
 
 # --- facets and bounds ------------------------------------------------------
@@ -108,16 +114,8 @@ def listing_filter(valid: DataFrame, sel: ListingSelection | None = None) -> Dat
 
 def filter_options(valid: DataFrame) -> DataFrame:
     """Distinct non-null values of the four facets."""
-    parts = [
-        valid.select(F.lit(facet).alias("facet"), F.col(col).alias("value"))
-        .where(F.col("value").isNotNull())
-        .distinct()
-        for facet, col in FACETS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = F.array(*(F.struct(F.lit(facet).alias("facet"), F.col(c).alias("value")) for facet, c in FACETS.items()))
+    return valid.select(F.inline(values)).where(F.col("value").isNotNull()).distinct()
 
 
 def filter_bounds(valid: DataFrame) -> DataFrame:
@@ -376,27 +374,32 @@ def _listing_multiplicity(m: DataFrame) -> DataFrame:
     return m.groupBy(F.col("id").alias("_lid")).agg(F.count(F.lit(1)).alias("_mult"))
 
 
-def availability_trend(fact_cal: DataFrame, dim_dt: DataFrame, m: DataFrame) -> DataFrame:
+def _month() -> list[Column]:
+    """Year and month from the date key, which is the date's own digits."""
+    return [F.expr("date_id div 10000").cast("int").alias("year"), F.expr("date_id div 100 % 100").cast("int").alias("month")]
+
+
+def availability_trend(fact_cal: DataFrame, m: DataFrame) -> DataFrame:
     """Monthly share of available days for the chosen listings.
 
     Calendar rows are first reduced to (listing, month) counts map-side, then
     joined to the chosen listings with their multiplicity, so neither the raw
     facts nor a hot listing go through the join.
     """
-    days = dim_dt.select("date_id", "year", "month", "month_name")
     per_listing = (
-        fact_cal.join(days, "date_id")
-        .groupBy("listing_key", "year", "month", "month_name")
+        fact_cal.where(F.col("date_id").isNotNull())
+        .groupBy("listing_key", *_month())
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.count_if(F.col("is_available") == F.lit(True)).alias("_avail"),
         )
     )
     joined = per_listing.join(_listing_multiplicity(m), F.col("listing_key") == F.col("_lid"))
-    out = joined.groupBy("year", "month", "month_name").agg(
+    out = joined.groupBy("year", "month").agg(
         F.sum(F.col("_n") * F.col("_mult")).alias("n"),
         F.sum(F.col("_avail") * F.col("_mult")).alias("_a"),
     )
+    out = out.withColumn("month_name", F.date_format(F.make_date("year", "month", F.lit(1)), "MMMM"))
     return out.select(
         "year",
         "month",
@@ -441,12 +444,11 @@ def calendar_price_trend(calendar_clean: DataFrame, m: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def review_trend(fact_rev: DataFrame, dim_dt: DataFrame, m: DataFrame) -> DataFrame:
+def review_trend(fact_rev: DataFrame, m: DataFrame) -> DataFrame:
     """Reviews per month for the chosen listings; empty months are absent."""
-    days = dim_dt.select("date_id", "year", "month")
     per_listing = (
-        fact_rev.join(days, "date_id")
-        .groupBy("listing_key", "year", "month")
+        fact_rev.where(F.col("date_id").isNotNull())
+        .groupBy("listing_key", *_month())
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     joined = per_listing.join(_listing_multiplicity(m), F.col("listing_key") == F.col("_lid"))

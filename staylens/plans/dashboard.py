@@ -84,7 +84,7 @@ def price_rating_points(spark, raw_root):
 
 def availability_trend(spark, raw_root):
     j = RentalJobs(spark, raw_root)
-    return market.availability_trend(j.calendar_facts_unkeyed, j.dim_date, j.valid)
+    return market.availability_trend(j.calendar_facts_unkeyed, j.valid)
 
 
 def calendar_price_trend(spark, raw_root):
@@ -102,7 +102,7 @@ def occupancy_histogram(spark, raw_root):
 
 def review_trend(spark, raw_root):
     j = RentalJobs(spark, raw_root)
-    return market.review_trend(j.fact_reviews, j.dim_date, j.valid)
+    return market.review_trend(j.fact_reviews, j.valid)
 
 
 def review_subscores(spark, raw_root):
@@ -144,12 +144,10 @@ def dashboard_tables(
         "price_box_by_room_type": market.price_box_by_room_type(m),
         "price_by_capacity": market.price_by_capacity(m),
         "price_rating_points": market.price_rating_points(m),
-        "availability_trend": market.availability_trend(
-            jobs.calendar_facts_unkeyed, jobs.dim_date, m
-        ),
+        "availability_trend": market.availability_trend(jobs.calendar_facts_unkeyed, m),
         "availability_histogram": market.availability_histogram(m),
         "occupancy_histogram": market.occupancy_histogram(m),
-        "review_trend": market.review_trend(jobs.fact_reviews, jobs.dim_date, m),
+        "review_trend": market.review_trend(jobs.fact_reviews, m),
         "review_subscores": market.review_subscores(m),
         "recent_reviews": market.recent_reviews(jobs.reviews_text, m),
         "host_type_comparison": market.host_type_comparison(m),

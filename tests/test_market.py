@@ -37,6 +37,15 @@ def test_selection_rules(spark):
     assert default == [1, 2]  # null price, rating and capacity pass the ranges
 
 
+def test_facets_narrow_only_by_a_part_of_what_is_offered(spark):
+    valid = _m(spark)
+    chosen = lambda **lists: market.narrowing_facets(valid, market.ListingSelection(**{"room_types": [], **lists}))
+    assert chosen() == set()
+    assert chosen(regions=["D1"], room_types=["private room"]) == {"region", "room_type"}
+    assert chosen(regions=["D1", "D2"], neighbourhoods=["A", "elsewhere"]) == set()
+    assert market.narrowing_facets(valid.limit(0), market.ListingSelection()) == set()
+
+
 def test_histogram_single_value(spark):
     df = spark.createDataFrame([(5.0,), (5.0,), (None,)], "v double")
     rows = market.histogram(df, "v", 4).collect()

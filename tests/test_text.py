@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from staylens.operators import market, text
+from staylens.plans import sentiment
 
 
 def _dated(spark, comments):
@@ -82,3 +83,15 @@ def test_reviews_are_decoded_once(spark):
     cleaned = text.clean_review_text(dated)
     assert [r["comments_clean"] for r in cleaned.collect()] == ["a & b"]
     assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("decode_html_entities(") == 1
+
+
+def test_reviews_are_scored_once(spark, sf0001, monkeypatch):
+    calls = []
+    score = sentiment.scores
+    monkeypatch.setattr(sentiment, "scores", lambda *args: calls.append(1) or score(*args))
+    distribution = sentiment.sentiment_distribution(spark, sf0001).collect()
+    scored = sentiment.score_review_sentiment(spark, sf0001)
+    assert sentiment.monthly_sentiment(spark, sf0001).count() > 0
+    assert len(calls) <= 1  # none if an earlier test wrote the scores
+    assert sorted(scored.collect()) == sorted(score(sentiment._jobs(spark, sf0001)).collect())
+    assert distribution
