@@ -1,15 +1,16 @@
 """Streaming and merge jobs over a raw-data folder.
 
-Each job streams one raw table's file(s) from ``raw_root`` to completion
-(an available-now trigger) with a new checkpoint and result folder in the
-warehouse, then returns the result table. Pointing the same functions in
-``staylens.streaming.jobs`` at a fixed checkpoint and table instead gives a
-long-running, restartable job.
+Each job streams one raw table's file(s) from ``raw_root`` to completion (an
+available-now trigger) and returns the result table. Table and checkpoint lie in a
+warehouse folder named after the input files: started again after a stop, a job goes
+on from its checkpoint, and one that was complete reads nothing again. Pointing the
+same functions in ``staylens.streaming.jobs`` at a folder that keeps receiving files
+gives a long-running job.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +27,29 @@ from staylens.sources.tables import RawTables, warehouse_root
 from staylens.streaming import jobs
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return warehouse_root(spark, f"streams/{name}-{uuid.uuid4().hex}")
+def _files(spark: SparkSession, raw_root: str, table: str) -> tuple[str, bool, str]:
+    """Path of a raw table, whether it is a folder, and a digest of its files'
+    names, sizes and times."""
+    path = RawTables(spark, raw_root).path(table)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+    return path, fs.getFileStatus(p).isDirectory(), hashlib.sha256(repr(found).encode()).hexdigest()[:16]
 
 
-def _stream(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    """The raw table as a stream: its folder of part files, or the single
-    file picked out of the raw folder by name."""
-    raw = RawTables(spark, raw_root)
-    schema = raw.table(table).schema
-    path = raw.path(table)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
-        return jobs.file_stream(spark, path, schema)
-    return jobs.file_stream(spark, raw_root, schema, file_glob=f"{table}.parquet")
+def _streamed(spark: SparkSession, raw_root: str, table: str, job, name: str) -> str:
+    """Run a streaming job over the raw table and return the path of its result."""
+    path, folder, digest = _files(spark, raw_root, table)
+    schema = RawTables(spark, raw_root).table(table).schema
+    # A single file is picked out of the raw folder by its name.
+    stream = jobs.file_stream(spark, path, schema) if folder else jobs.file_stream(spark, raw_root, schema, file_glob=f"{table}.parquet")
+    root = warehouse_root(spark, f"streams/{name}-{digest}")
+    job(stream, f"{root}/table", f"{root}/checkpoint")
+    return f"{root}/table"
 
 
 def stream_reviews_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
-    root = _run_folder(spark, "reviews")
-    jobs.ingest_reviews_stream(_stream(spark, raw_root, "reviews"), f"{root}/table", f"{root}/checkpoint")
-    return jobs.read_ingested_reviews(spark, f"{root}/table")
+    return jobs.read_ingested_reviews(spark, _streamed(spark, raw_root, "reviews", jobs.ingest_reviews_stream, "reviews"))
 
 
 def review_language_mix(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -57,33 +60,24 @@ def review_language_mix(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def listings_current_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
-    root = _run_folder(spark, "listings-current")
-    table = jobs.listings_table(spark, f"{root}/table")
-    return jobs.upsert_listings(table, RawTables(spark, raw_root).listings)
+    """Merge the listings into their current-listings table, as its only batch; once
+    they are merged there is nothing left to do."""
+    path = warehouse_root(spark, f"streams/listings-current-{_files(spark, raw_root, 'listings')[2]}")
+    if jobs.read_current_listings(spark, path) is None:
+        jobs.upsert_listings(RawTables(spark, raw_root).listings, path, 0)
+    return jobs.read_current_listings(spark, path)
 
 
 def stream_listing_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
-    root = _run_folder(spark, "listings-stream")
-    jobs.upsert_listings_stream(
-        _stream(spark, raw_root, "listings"), f"{root}/table", f"{root}/checkpoint"
-    )
-    return jobs.listings_table(spark, f"{root}/table").read()
+    return jobs.read_current_listings(spark, _streamed(spark, raw_root, "listings", jobs.upsert_listings_stream, "listings"))
 
 
 def stream_calendar_occupancy(spark: SparkSession, raw_root: str) -> DataFrame:
-    root = _run_folder(spark, "occupancy")
-    jobs.occupancy_stream(
-        _stream(spark, raw_root, "calendar_days"), f"{root}/table", f"{root}/checkpoint"
-    )
-    return jobs.read_occupancy(spark, f"{root}/table")
+    return jobs.read_occupancy(spark, _streamed(spark, raw_root, "calendar_days", jobs.occupancy_stream, "occupancy"))
 
 
 def stream_monthly_review_counts(spark: SparkSession, raw_root: str) -> DataFrame:
-    root = _run_folder(spark, "monthly-reviews")
-    jobs.monthly_review_counts_stream(
-        _stream(spark, raw_root, "reviews"), f"{root}/table", f"{root}/checkpoint"
-    )
-    return jobs.read_monthly_counts(spark, f"{root}/table")
+    return jobs.read_monthly_counts(spark, _streamed(spark, raw_root, "reviews", jobs.monthly_review_counts_stream, "monthly-reviews"))
 
 
 # --- expected-result SQL (DuckDB) stating what the jobs above return ---------------

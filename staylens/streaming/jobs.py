@@ -1,8 +1,8 @@
 """Structured Streaming jobs over raw rows arriving in files.
 
 Each job reads a file stream, keeps its progress in a checkpoint folder and
-writes through ``foreachBatch`` into a merge-on-read table that tolerates
-replayed batches, so a restart resumes without loss or duplicates. Late rows
+writes through ``foreachBatch`` into Parquet partitioned by batch, where a
+replayed batch replaces itself, so a restart resumes without loss or duplicates. Late rows
 are never dropped: no watermark is set, and the streaming state (per-listing
 counts, distinct (review, month) pairs) is bounded by the number of keys.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.operators import cleaning
 from staylens.operators.enrich import calendar_stats
 from staylens.functions.columns import parse_iso_date, round_even, safe_divide
-from staylens.streaming.tables import MergeOnReadTable
+from staylens.streaming.tables import current_rows, write_batch
 
 
 def file_stream(
@@ -44,61 +44,45 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return q
 
 
-# --- reviews: each review once, earliest version ---------------------------
-
+def _write_to(table_path: str, prepare=lambda batch: batch):
+    return lambda batch, number: write_batch(prepare(batch), table_path, number)
 
-def earliest_first() -> list:
-    return [F.col("ingested_at").asc()]
 
-
-def reviews_table(spark: SparkSession, table_path: str) -> MergeOnReadTable:
-    """The clean review table: one current row per review id, its earliest."""
-    return MergeOnReadTable(spark, table_path, ["id"], earliest_first())
+# --- reviews: each review once, earliest version ---------------------------
 
 
 def ingest_reviews_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
     """Append each micro-batch's reviews (date parsed as in the cleaning
     stage) to the clean review table, whose reads keep each id once with its
     earliest row; late rows are kept whatever their review date."""
-    table = reviews_table(stream.sparkSession, table_path)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(cleaning.clean_reviews(batch), batch_id)
-
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, once)
+    return _run(stream.writeStream.foreachBatch(_write_to(table_path, cleaning.clean_reviews)), checkpoint, once)
 
 
 def read_ingested_reviews(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return reviews_table(spark, table_path).read()
+    return current_rows(spark, table_path, ["id"], [F.asc("ingested_at")])
 
 
 # --- listings: latest version per id ---------------------------------------
 
-def latest_first() -> list:
-    return [F.col("ingested_at").desc()]
-
 
-def listings_table(spark: SparkSession, table_path: str) -> MergeOnReadTable:
-    """The current-listings table: per id the version with the greatest
-    ``ingested_at``."""
-    return MergeOnReadTable(spark, table_path, ["id"], latest_first())
+def _clean_listings(rows: DataFrame) -> DataFrame:
+    return cleaning.clean_listings_detailed(rows, drop_empty_columns=False)
 
 
-def upsert_listings(table: MergeOnReadTable, rows: DataFrame, batch: int | None = None) -> DataFrame:
+def upsert_listings(rows: DataFrame, table_path: str, batch: int) -> None:
     """Merge raw listing rows (cleaned as in the cleaning stage) into the
-    current-listings table. Merging the same rows again changes nothing and
-    the order of merges does not matter. Returns the current table."""
-    table.append(cleaning.clean_listings_detailed(rows, drop_empty_columns=False), batch)
-    return table.read()
+    current-listings table. A batch that is merged again replaces itself, and the
+    order of merges does not matter."""
+    write_batch(_clean_listings(rows), table_path, batch)
 
 
 def upsert_listings_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
-    table = listings_table(stream.sparkSession, table_path)
+    return _run(stream.writeStream.foreachBatch(_write_to(table_path, _clean_listings)), checkpoint, once)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(cleaning.clean_listings_detailed(batch, drop_empty_columns=False), batch_id)
 
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, once)
+def read_current_listings(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Per id the version with the greatest ``ingested_at``."""
+    return current_rows(spark, table_path, ["id"], [F.desc("ingested_at")])
 
 
 # --- calendar occupancy ----------------------------------------------------
@@ -107,22 +91,12 @@ def upsert_listings_stream(stream: DataFrame, table_path: str, checkpoint: str,
 def occupancy_stream(stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
     """Running per-listing tracked and booked days: a stateful streaming
     aggregation (update mode) whose changed rows replace the stored ones."""
-    table = _replace_table(stream.sparkSession, table_path, ["listing_id"])
     counts = calendar_stats(cleaning.clean_calendar(stream)).drop("occupancy_rate_calc")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
-
-
-def _replace_table(spark: SparkSession, table_path: str, key: list[str]) -> MergeOnReadTable:
-    """A table of running aggregates: the row of the latest batch wins."""
-    return MergeOnReadTable(spark, table_path, key, [])
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_write_to(table_path)), checkpoint, once)
 
 
 def read_occupancy(spark: SparkSession, table_path: str) -> DataFrame | None:
-    snap = _replace_table(spark, table_path, ["listing_id"]).read()
+    snap = current_rows(spark, table_path, ["listing_id"])
     if snap is None:
         return None
     return snap.select(
@@ -142,7 +116,6 @@ def monthly_review_counts_stream(
     """Distinct review ids per review month. Repeated rows of an id are
     dropped by streaming deduplication; the month counts are a stateful
     aggregation whose updated rows replace the stored ones."""
-    table = _replace_table(stream.sparkSession, table_path, ["year", "month"])
     d = parse_iso_date(F.col("date"))
     dated = stream.select("id", F.year(d).alias("year"), F.month(d).alias("month")).where(
         F.col("year").isNotNull()
@@ -152,13 +125,9 @@ def monthly_review_counts_stream(
         .groupBy("year", "month")
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_write_to(table_path)), checkpoint, once)
 
 
 def read_monthly_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    snap = _replace_table(spark, table_path, ["year", "month"]).read()
+    snap = current_rows(spark, table_path, ["year", "month"])
     return None if snap is None else snap.select("year", "month", "review_count")

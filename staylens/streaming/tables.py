@@ -1,12 +1,8 @@
-"""Keyed tables updated by micro-batches, on plain Parquet.
+"""What streams write: plain Parquet with a partition for each micro-batch.
 
-``MergeOnReadTable`` stores each batch's rows as a delta partition named
-after the batch number and resolves the current row per key when it is read
-(the first row per key in a given order, later batches breaking ties).
-Writing a batch therefore costs only that batch, whatever the table size; a
-replayed batch overwrites its own partition, so it is never applied twice.
-``compact`` writes the current rows as a new base that later reads start
-from, when reads over many deltas get slow.
+A batch costs only its own rows. One that is replayed after a stop replaces its own
+partition, so nothing is stored twice. Several batches may hold a row of one key;
+``current_rows`` picks the one that counts.
 """
 
 from __future__ import annotations
@@ -16,102 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.sources.tables import cut_lineage
 
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def pick_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in ``order``. Rows that tie on the order
-    are equal, so any of them may be kept."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
-
-class MergeOnReadTable:
-    """Keyed table of deltas; ``order`` decides which row of a key is current
-    (for example latest ``ingested_at`` first, or earliest first)."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self.order = list(order)
-
-    def _batches(self) -> list[int]:
-        out = []
-        for name in _list_dirs(self.spark, f"{self.path}/deltas"):
-            if name.startswith("batch="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def next_batch(self) -> int:
-        batches = self._batches()
-        return batches[-1] + 1 if batches else 0
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Store a batch's rows (already reduced to one per key or not)."""
-        n = self.next_batch() if batch is None else batch
-        best = pick_per_key(rows, self.key, self.order) if self.order else rows.dropDuplicates(self.key)
-        (
-            best.withColumn("batch", F.lit(n).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/deltas")
-        )
-
-    def _bases(self) -> list[int]:
-        out = []
-        for name in _list_dirs(self.spark, f"{self.path}/base"):
-            if name.startswith("through=") and _exists(self.spark, f"{self.path}/base/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def read_with_batch(self) -> DataFrame | None:
-        """Current rows with the batch that wrote them: the latest complete
-        base plus the deltas of later batches, resolved per key."""
-        bases = self._bases()
-        through = bases[-1] if bases else -1
-        parts = []
-        if bases:
-            parts.append(self.spark.read.parquet(f"{self.path}/base/through={through}"))
-        if any(b > through for b in self._batches()):
-            deltas = self.spark.read.parquet(f"{self.path}/deltas")
-            parts.append(deltas.where(F.col("batch") > through))
-        if not parts:
-            return None
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p, allowMissingColumns=True)
-        return pick_per_key(rows, self.key, [*self.order, F.col("batch").desc()])
-
-    def read(self) -> DataFrame | None:
-        rows = self.read_with_batch()
-        return None if rows is None else rows.drop("batch")
-
-    def compact(self) -> None:
-        """Write the current rows as a new base covering every batch so far;
-        later reads skip the deltas it includes (nothing is deleted)."""
-        batches = self._batches()
-        rows = self.read_with_batch()
-        if rows is None or not batches:
-            return
-        through = batches[-1]
-        cut_lineage(rows).write.mode("overwrite").parquet(f"{self.path}/base/through={through}")
+def current_rows(spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column] = ()) -> DataFrame | None:
+    """The first row of each key in ``order``, that of the latest batch among equals;
+    ``None`` before the first rows are written."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
+    if not pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+        return None
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy(*order, F.desc("batch")))
+    return spark.read.parquet(path).withColumn("_nth", nth).where("_nth = 1").drop("_nth", "batch")

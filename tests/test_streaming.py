@@ -6,8 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
+
+from staylens.plans import streams
+from staylens.sources.tables import RawTables, warehouse_root
 from staylens.streaming import jobs
-from staylens.sources.tables import warehouse_root
 
 REVIEW_SCHEMA = (
     "id long, listing_id long, date string, reviewer_id long, reviewer_name string, "
@@ -72,10 +75,32 @@ def test_listing_upsert_is_idempotent_and_order_free(spark):
     new = [(1, "a2", "$11", 46.5, 6.5, T0 + dt.timedelta(days=1))]
     results = []
     for order in ((old, new), (new, old), (old, new, new, old)):
-        table = jobs.listings_table(spark, warehouse_root(spark, f"test-upsert-{uuid.uuid4().hex}"))
-        for i, rows in enumerate(order):
-            jobs.upsert_listings(table, spark.createDataFrame(rows, ddl))
-            if i == 1:
-                table.compact()
-        results.append(sorted((r["id"], r["name"], r["price_clean"]) for r in table.read().collect()))
+        table = warehouse_root(spark, f"test-upsert-{uuid.uuid4().hex}")
+        for batch, rows in enumerate(order):
+            for _ in range(1 + batch % 2):  # every other batch is merged twice
+                jobs.upsert_listings(spark.createDataFrame(rows, ddl), table, batch)
+        assert spark.read.parquet(table).count() == sum(map(len, order))
+        results.append(sorted((r["id"], r["name"], r["price_clean"]) for r in jobs.read_current_listings(spark, table).collect()))
     assert results[0] == results[1] == results[2] == [(1, "a2", 11.0), (2, "b", 20.0)]
+
+
+def test_a_job_started_again_goes_on_from_its_checkpoint(spark, sf0001, monkeypatch):
+    """Stopped in its first batch, then run to the end, then run once more."""
+    batches, write = [], jobs.write_batch
+
+    def stopping(rows, path, number):
+        write(rows, path, number)
+        batches.append(number)
+        if len(batches) == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "write_batch", stopping)
+    monkeypatch.setattr(streams, "warehouse_root", lambda spark, sub, run=uuid.uuid4().hex: warehouse_root(spark, f"{run}/{sub}"))
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_monthly_review_counts(spark, sf0001)
+    whole = sorted(streams.stream_monthly_review_counts(spark, sf0001).collect())
+    assert batches == [0, 0]
+    assert sorted(streams.stream_monthly_review_counts(spark, sf0001).collect()) == whole
+    assert batches == [0, 0]
+    ids = {(r["id"], r["date"][:7]) for r in RawTables(spark, sf0001).reviews.where("to_date(date) is not null").collect()}
+    assert sum(r["review_count"] for r in whole) == len(ids)
