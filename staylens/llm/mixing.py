@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.store import stored
+from staylens.llm.store import free_name, stored
 
 MEAN_STEP = 256.0  # larger means are sums of draws with at most this mean
 BROADCAST_SOURCES = 100_000
@@ -59,22 +59,24 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, temperature:
 def mix_sources(
     docs: DataFrame, weights: DataFrame | None = None, temperature: float = 0.5, seed: int = 7, key: str = "doc_id"
 ) -> DataFrame:
-    """The documents, each as often as drawn (``copy`` from 1), in random order."""
+    """The documents with all their columns, each as often as drawn, in random order.
+    ``copy`` numbers a document's copies from 1; it is ``copy_`` if the documents have
+    such a column. Rows of a repeated id are drawn alike, each by itself."""
     rates = stored(source_rates(docs, weights, temperature))
     small = rates.count() <= BROADCAST_SOURCES  # else the planner joins by source and splits large ones
-    rates = rates.withColumnRenamed("source", "_source").withColumnRenamed("rate", "_rate")
-    joined = docs.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col("_source")))
-    draws = F.greatest(F.lit(1), F.ceil(F.col("_rate") / MEAN_STEP)).cast("int")
+    own, rate, repeated, order, copy = (free_name(docs, n) for n in ("_source", "_rate", "_repeats", "_order", "copy"))
+    rates = rates.withColumnRenamed("source", own).withColumnRenamed("rate", rate)
+    joined = docs.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col(own)))
+    draws = F.greatest(F.lit(1), F.ceil(F.col(rate) / MEAN_STEP)).cast("int")
     repeats = F.aggregate(
         F.sequence(F.lit(1), draws),
         F.lit(0),
-        lambda n, i: n + poisson(F.col("_rate") / draws, uniform(F.lit(seed), F.col(key), i)),
+        lambda n, i: n + poisson(F.col(rate) / draws, uniform(F.lit(seed), F.col(key), i)),
     )
-    columns = [F.col(c) for c in docs.columns if c != "copy"]
     copies = (
-        joined.withColumn("_repeats", repeats)
-        .where(F.col("_repeats") > 0)
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias("copy"))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), key, "copy"))
+        joined.withColumn(repeated, repeats)
+        .where(F.col(repeated) > 0)
+        .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(repeated))).alias(copy))
+        .withColumn(order, F.xxhash64(F.lit(seed + 1), key, copy))
     )
-    return copies.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    return copies.repartition(order).sortWithinPartitions(order).drop(order)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.store import stored
+from staylens.llm.store import free_name, stored
 from staylens.llm.words import Words, blocks
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -122,10 +122,11 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
     """The documents with every kept span replaced by ``[secret]``; copied
     examples that many owners share are replaced too where a pattern names
     them. All rows and columns stay."""
-    spans = scan_secrets(docs, **options).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), "spans")
+    own, held, clean = (free_name(docs, n) for n in ("_id", "_spans", "_text"))
+    spans = scan_secrets(docs, **options).where(F.size("spans") > 0).select(F.col("doc_id").alias(own), F.col("spans").alias(held))
     # Overlapping spans: a span's text starts where the furthest earlier one ended.
     parts = F.aggregate(
-        "spans",
+        held,
         F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
         lambda s, x: F.when(x["end"] <= s["at"], s).otherwise(
             F.struct(
@@ -135,7 +136,7 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
         ),
         lambda s: F.concat(s["done"], F.substring("text", (s["at"] + 1).cast("int"), F.length("text"))),
     )
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("spans").isNotNull(), parts).otherwise(F.col("text"))
-    out = joined.withColumn("_text", text)
-    return out.select(*[(F.col("_text").alias("text") if c == "text" else F.length("_text").cast(t).alias(c) if c == "n_chars" else F.col(c)) for c, t in docs.dtypes])
+    joined = docs.join(spans, F.col("doc_id") == F.col(own), "left")
+    text = F.when(F.col(held).isNotNull(), parts).otherwise(F.col("text"))
+    out = joined.withColumn(clean, text)
+    return out.select(*[(F.col(clean).alias("text") if c == "text" else F.length(clean).cast(t).alias(c) if c == "n_chars" else F.col(c)) for c, t in docs.dtypes])

@@ -26,3 +26,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of a documents table, a null text being empty."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it while ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

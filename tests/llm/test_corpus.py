@@ -273,6 +273,21 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_columns_of_any_name_stay(spark):
+    """A made-up credential in documents whose columns bear the names used inside."""
+    names = ["spans", "_spans", "_id", "_text", "_rate", "_source", "_repeats", "_order", "copy", "Copy_"]
+    rows = [(i, f"text {i} password = hunter2hunter{i}", "en", f"s{i % 2}", *names) for i in range(40)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {', '.join(f'{n} string' for n in names)}")
+    clean = secrets.redact_secrets(docs)
+    assert clean.columns == docs.columns
+    assert {tuple(r[4:]) for r in clean.collect()} == {tuple(names)}
+    assert all("hunter" not in r.text and "[secret]" in r.text for r in clean.collect())
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "copy__"]
+    drawn = mixed.collect()
+    assert drawn and {tuple(r[4:-1]) for r in drawn} == {tuple(names)} and {r["copy__"] for r in drawn} >= {1}
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 20])
 def test_small_tables_have_all_neighbours(spark, n):
     x = np.random.default_rng(n).normal(size=(n, 24))
