@@ -14,8 +14,9 @@ stored, not what is counted: scores are the same for any size of the vocabulary.
 * Counts up to ``DISCOUNTED`` are discounted by Good-Turing. What a context
   loses thereby goes to the words not seen after it, in proportion to their
   unigram probability, with a weight that makes each context add up to 1.
-* Texts are scored by sending their pairs to the buckets and adding up what
-  comes back for each text. A pair with a rare word first counts as unseen; where
+* Texts are read once to be scored. Pairs that are frequent in training are scored
+  there; others, and rare words, are sent to their buckets, and what comes back is
+  added up for each text. A pair with a rare word first counts as unseen; where
   training has it, the difference is added.
 
 Null texts are empty: their one token is the end. An empty training set gives
@@ -41,6 +42,9 @@ BUCKET_TOKENS = 4_000_000  # pairs that one task holds at a time
 GATHERED = 3_000_000  # tokens that a task counts before it hands them on
 ID_BITS = 20
 END, START, RARE = 0, 1, 2  # ids of the symbols that are no words; RARE: no id
+FREQUENT = 1 << 19  # pairs that are one in so many tokens are known to every task
+PAIR, WORD, RARE_PAIR = 0, 1, 2  # what a bucket holds: pairs of ids, rare words, pairs with a rare word
+BUCKET_SCHEMA = "bucket long, pairs binary, counts binary"
 U = np.uint64
 
 
@@ -78,6 +82,10 @@ class Unigrams(NamedTuple):
         at[at == len(self.hashes)] = 0
         return np.where(self.hashes[at] == words, self.ids[at], RARE)
 
+    def smoothed(self, counts: np.ndarray | int) -> np.ndarray:
+        """log10 probability of words by count, with half an occurrence added to each."""
+        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (a 64-bit hash) and ``n`` for every word of the texts."""
@@ -174,9 +182,21 @@ class Buckets:
         part = mixed(symbol + U(1)) % self.parts[context]
         return (mixed(context * U(0x9E3779B97F4A7C15) + part + U(1)) % self.n).astype(np.int64)
 
+    def kind(self, bucket: int) -> int:
+        return PAIR if bucket < self.n else WORD + (bucket - int(self.n)) % 2
+
+    def split_hashes(self, hashes: np.ndarray, kind: int) -> Iterator[tuple[int, np.ndarray]]:
+        """As ``split``, for hashes of rare words or of pairs with one; their
+        buckets are ranges of hashes."""
+        order = np.argsort(hashes)
+        bucket = ((hashes[order] >> U(32)) * self.n) >> U(32)
+        first = np.flatnonzero(np.diff(bucket, prepend=~U(0)))
+        for b, part in zip(bucket[first], np.split(order, first[1:])):
+            yield int(self.n) + 2 * int(b) + kind - WORD, part
+
     def split(self, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each bucket with the indexes of its pairs, in rising order of pairs."""
-        order = np.argsort(pairs, kind="stable")
+        order = np.argsort(pairs)
         bucket = self(pairs[order])
         order = order[np.argsort(bucket.astype(np.uint16) if self.n < 65536 else bucket, kind="stable")]
         size = np.bincount(bucket)
@@ -233,8 +253,7 @@ def pair_counts(docs: DataFrame, known, buckets) -> DataFrame:
         pairs, n = merged(group)
         return pa.Table.from_batches([bucket_batch([(group.column("bucket")[0].as_py(), rising(pairs), packed(n))])])
 
-    schema = "bucket long, pairs binary, counts binary"
-    return docs.mapInArrow(count, schema).groupBy("bucket").applyInArrow(merge, schema)
+    return docs.mapInArrow(count, BUCKET_SCHEMA).groupBy("bucket").applyInArrow(merge, BUCKET_SCHEMA)
 
 
 def rare_pair_counts(docs: DataFrame, counts: DataFrame, known) -> DataFrame:
@@ -346,137 +365,167 @@ def contexts(table: DataFrame, rare_pairs: DataFrame, known) -> tuple[Contexts,
     return Contexts(log_total, log_weight, factor), rows.where(rare_column("word"))
 
 
-def score_rare_pairs(docs: DataFrame, rare_pairs: DataFrame, rare_contexts: DataFrame, known, held) -> DataFrame:
-    """For each text's pairs with a rare word that training has: by how much
-    their log10 probability differs from that of an unseen pair."""
+def frequent_pairs(table: DataFrame, known, held) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that are at least one in ``FREQUENT`` of the training tokens, rising,
+    with their log10 probabilities; by this definition there are no more than that."""
+    least = max(1, -(-known.value.tokens // FREQUENT))
 
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            context, symbol, n, times, log_total, log_weight = (batch.column(c).to_numpy() for c in ("context", "symbol", "n", "times", "log_total", "log_weight"))
-            context, symbol, c = unsigned(context), unsigned(symbol), held.value
-            rare = is_rare(context)
-            at = np.where(rare, U(START), context).astype(np.int64)
-            unseen = np.where(rare, log_weight, c.log_weight[at]) + np.log10(symbol_p(symbol, times, known.value))
-            gain = np.log10(n * factor_of(n, c.factor)) - np.where(rare, log_total, c.log_total[at]) - unseen
-            yield pa.RecordBatch.from_arrays([pa.array(signed(pair_key(context, symbol))), pa.array(gain)], ["pair", "gain"])
+            pairs, n = merged(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(pairs[n >= least])), pa.array(n[n >= least])], ["pair", "n"])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            context, symbol, doc = coded(Words(batch.column("text"), fold=True), known.value)
-            rare = is_rare(context) | is_rare(symbol)
-            ids = batch.column("doc_id").to_numpy()[doc[rare]]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(signed(pair_key(context[rare], symbol[rare])))], ["doc_id", "pair"])
+    found = table.mapInArrow(run, "pair long, n long").toPandas().sort_values("pair")
+    pairs, n = unsigned(found["pair"].to_numpy()), found["n"].to_numpy(np.int64)
+    return pairs, np.log10(n * factor_of(n, held.value.factor)) - held.value.log_total[(pairs >> U(ID_BITS)).astype(np.int64)]
 
-    # Every rare word of the training texts is a context too; again no key has many rows.
-    word = F.when(rare_column("context"), F.col("context")).otherwise(F.col("symbol"))
-    seen = rare_pairs.withColumn("word", word).join(rare_contexts, "word").mapInArrow(gains, "pair long, gain double")
-    return docs.mapInArrow(send, "doc_id long, pair long").join(seen, "pair").select("doc_id", F.col("gain").alias("score"))
 
+def filed(found: Iterator[tuple[np.ndarray, np.ndarray]], kind: int, buckets) -> Iterator[pa.RecordBatch]:
+    """Rows of the table of buckets for hashes and their values."""
+    held, size = [], 0
 
-def score_words(docs: DataFrame, counts: DataFrame, rare_contexts: DataFrame, known, held) -> DataFrame:
-    """For each text its tokens, known tokens, the sum of the smoothed unigram
-    baseline and the score of its pairs with a rare word as if they were unseen,
-    in partial sums."""
-    k = known.value
-    base = np.log10((k.counts + 0.5) / (k.tokens + 0.5 * (k.types + 1)))
+    def flush() -> pa.RecordBatch:
+        hashes, values = (np.concatenate(x) for x in zip(*held))
+        return bucket_batch([(b, rising(hashes[i]), values[i].tobytes()) for b, i in buckets.value.split_hashes(hashes, kind)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            context, symbol, doc = coded(Words(batch.column("text"), fold=True), known.value)
-            ids_of = batch.column("doc_id").to_numpy()
-            rare, after_rare = is_rare(symbol), is_rare(context)
-            ids, before = np.where(rare, U(END), symbol).astype(np.int64), np.where(after_rare, U(START), context).astype(np.int64)
-            per_doc = lambda values: np.bincount(doc, values, len(ids_of))
-            score = np.where(after_rare & ~rare, known.value.log_p[ids], 0.0) + np.where(rare & ~after_rare, held.value.log_weight[before], 0.0)
-            known_tokens = per_doc(~rare).astype(np.int64) * (k.tokens > 0)
-            one = mixed(symbol[rare]) ^ mixed(doc[rare].astype(U))
-            _, at, n = np.unique(one, return_index=True, return_counts=True)
-            none = np.zeros(len(at), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate((ids_of, ids_of[doc[rare][at]]))),
-                    pa.array(np.concatenate((np.bincount(doc, minlength=len(ids_of)), none))),
-                    pa.array(np.concatenate((known_tokens, none))),
-                    pa.array(np.concatenate((per_doc(np.where(rare, 0.0, base[ids])), none))),
-                    pa.array(np.concatenate((per_doc(score), none))),
-                    pa.array(np.concatenate((np.zeros(len(ids_of), np.int64), signed(symbol[rare][at])))),
-                    pa.array(np.concatenate((np.zeros(len(ids_of), np.int64), n))),
-                ],
-                ["doc_id", "n_tokens", "n_known", "base", "score", "word", "times"],
-            )
+    for part in found:
+        held.append(part)
+        size += len(part[0])
+        if size > GATHERED:
+            yield flush()
+            held, size = [], 0
+    if size:
+        yield flush()
 
-    rows = docs.mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, score double, word long, times long")
-    whole = rows.where("times = 0").select("doc_id", "n_tokens", "n_known", "base", "score")
-    n = F.coalesce("n", F.lit(0))
-    factor = F.element_at(F.array(*(F.lit(float(x)) for x in k.factor)), F.least(n + 1, F.lit(len(k.factor))).cast("int"))
-    own = F.when(n == 0, F.lit(k.unseen)).otherwise(n * F.when(n < len(k.factor), factor).otherwise(1.0) / max(k.tokens, 1))
-    rare = (
-        rows.where("times > 0")
-        .select("doc_id", "word", "times")
-        .join(counts, "word", "left")
-        .join(rare_contexts, "word", "left")
-        .select(
-            "doc_id",
-            F.lit(0).cast("long").alias("n_tokens"),
-            F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
-            (F.col("times") * F.log10((n + 0.5) / (k.tokens + 0.5 * (k.types + 1)))).alias("base"),
-            (F.col("times") * (F.log10(own) + F.coalesce("log_weight", F.lit(0.0)))).alias("score"),
-        )
+
+def rare_table(counts: DataFrame, rare_pairs: DataFrame, rare_contexts: DataFrame, known, held, buckets) -> DataFrame:
+    """What was learned about rare words, in buckets like those of pairs. A word
+    has the score of its occurrence with the weight for its unseen successor, and
+    the smoothed baseline; a pair has the difference to the score of an unseen one."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        k = known.value
+        for batch in batches:
+            word, n, log_weight = (batch.column(c).to_numpy() for c in ("word", "n", "log_weight"))
+            score = np.log10(n * factor_of(n, k.factor) / max(k.tokens, 1)) + log_weight
+            yield unsigned(word), np.column_stack((score, k.smoothed(n)))
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        k, c = known.value, held.value
+        for batch in batches:
+            context, symbol, n, times, log_total, log_weight = (batch.column(x).to_numpy() for x in ("context", "symbol", "n", "times", "log_total", "log_weight"))
+            context, symbol = unsigned(context), unsigned(symbol)
+            rare = is_rare(context)
+            at = np.where(rare, U(START), context).astype(np.int64)
+            unseen = np.where(rare, log_weight, c.log_weight[at]) + np.log10(symbol_p(symbol, times, k))
+            yield pair_key(context, symbol), np.log10(n * factor_of(n, c.factor)) - np.where(rare, log_total, c.log_total[at]) - unseen
+
+    # Every rare word of the training texts is a context too; no key has many rows.
+    word = F.when(rare_column("context"), F.col("context")).otherwise(F.col("symbol"))
+    pairs = rare_pairs.withColumn("word", word).join(rare_contexts, "word")
+    return (
+        rare_contexts.join(counts, "word")
+        .mapInArrow(lambda batches: filed(words(batches), WORD, buckets), BUCKET_SCHEMA)
+        .unionByName(pairs.mapInArrow(lambda batches: filed(gains(batches), RARE_PAIR, buckets), BUCKET_SCHEMA))
     )
-    return whole.unionByName(rare)
 
 
-def score_pairs(docs: DataFrame, table: DataFrame, known, buckets, held) -> DataFrame:
-    """Partial sums of the log10 probabilities of pairs without rare words for
-    each text."""
+def score_tokens(docs: DataFrame, table: DataFrame, known, buckets, held, frequent) -> DataFrame:
+    """For each text its tokens, known tokens, smoothed unigram baseline and score.
+
+    Each text is read once. What the broadcast models know is added up there; other
+    pairs and rare words go to their buckets, and sums for each text come back."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k, log_weight, (common, common_p) = known.value, held.value.log_weight, frequent.value
+        base = k.smoothed(k.counts)
         for batch in blocks(batches, size=1 << 22):
-            parts = [(a, pairs_of(Words(b.column("text"), fold=True), known.value)) for a, b in offsets(blocks([batch]))]
-            pairs = np.concatenate([p for _, (p, _) in parts])
-            doc = np.concatenate([d + a for a, (_, d) in parts])
-            ids = batch.column("doc_id").to_numpy()
-            rows, there = [], []
-            for b, i in buckets.value.split(pairs):
-                own, short = np.unique(doc[i], return_inverse=True)
-                rows.append((b, rising(pairs[i]), packed(short)))
-                there.append(packed(ids[own].view(U)))
-            if not rows:
-                continue
-            group = pa.array(np.full(len(rows), ids[0]))
-            yield pa.RecordBatch.from_arrays([*bucket_batch(rows).columns, pa.array(there, pa.binary()), group], ["bucket", "pairs", "docs", "ids", "block"])
+            ids, sums, asked = batch.column("doc_id").to_numpy(), np.zeros((4, len(batch))), ([], [], [])
+            for first, part in offsets(blocks([batch])):
+                context, symbol, doc = coded(Words(part.column("text"), fold=True), k)
+                doc += first
+                rare, after_rare = is_rare(symbol), is_rare(context)
+                short = ~(rare | after_rare)
+                pairs, own = (context[short] << U(ID_BITS)) | symbol[short], doc[short]
+                at = np.minimum(np.searchsorted(common, pairs), max(len(common) - 1, 0))
+                there = common[at] == pairs if len(common) else np.zeros(len(pairs), bool)
+                asked[0].append((pairs[~there], own[~there]))
+                asked[1].append((symbol[rare], doc[rare]))
+                asked[2].append((pair_key(context[~short], symbol[~short]), doc[~short]))
+                plain, after = symbol[~rare].astype(np.int64), after_rare[~rare]
+                add = lambda row, texts, values: np.add(sums[row], np.bincount(texts, values, len(ids)), out=sums[row])
+                add(0, own[there], common_p[at[there]])
+                add(0, doc[~rare][after], k.log_p[plain[after]])
+                add(0, doc[rare & ~after_rare], log_weight[context[rare & ~after_rare].astype(np.int64)])
+                add(1, doc[~rare], base[plain])
+                add(2, doc[~rare], np.full(len(plain), float(k.tokens > 0)))
+                add(3, doc, None)
+            rows, texts = [(int(mixed(ids[:1].view(U))[0] % buckets.value.n), None, sums.tobytes())], [packed(ids.view(U))]
+            for kind, parts in enumerate(asked):
+                keys, doc = (np.concatenate(x) for x in zip(*parts))
+                for b, i in buckets.value.split_hashes(keys, kind) if kind else buckets.value.split(keys):
+                    own, at = np.unique(doc[i], return_inverse=True)
+                    rows.append((b, rising(keys[i]), packed(at)))
+                    texts.append(packed(ids[own].view(U)))
+            yield pa.RecordBatch.from_arrays(
+                [*bucket_batch(rows).columns, pa.array(texts, pa.binary()), pa.array(np.full(len(rows), ids[0]))],
+                ["bucket", "pairs", "docs", "ids", "block"],
+            )
 
     def answer(events: pa.Table, group: pa.Table) -> pa.Table:
-        pairs, n = merged(group)
         k, c = known.value, held.value
-        blocks_, ids, sums = [], [], []
+        kind = buckets.value.kind(events.column("bucket")[0].as_py()) if events.num_rows else PAIR
+        if kind == PAIR:
+            keys, values = merged(group)
+        else:
+            keys = np.concatenate([np.zeros(0, U), *(risen(x.as_py()) for x in group.column("pairs"))])
+            values = np.concatenate([np.zeros(0), *(np.frombuffer(x.as_py()) for x in group.column("counts"))])
+            order = np.argsort(keys)
+            keys, values = keys[order], values.reshape(len(keys), 2 if kind == WORD else 1)[order]
+        sums = []
         for row in events.to_batches(max_chunksize=1):
             if not row.num_rows:
                 continue
-            asked, doc = risen(row.column("pairs")[0].as_py()), unpacked(row.column("docs")[0].as_py()).astype(np.int64)
-            context, symbol = (asked >> U(ID_BITS)).astype(np.int64), (asked & U((1 << ID_BITS) - 1)).astype(np.int64)
-            at = np.minimum(np.searchsorted(pairs, asked), max(len(pairs) - 1, 0))
-            seen = pairs[at] == asked if len(pairs) else np.zeros(len(asked), bool)
-            r = np.where(seen, n[at] if len(n) else 0, 1)
-            log_p = np.where(
-                seen,
-                np.log10(r * factor_of(r, c.factor)) - c.log_total[context],
-                c.log_weight[context] + k.log_p[symbol],
-            )
-            blocks_.append(row.column("block")[0].as_py())
-            ids.append(row.column("ids")[0].as_py())
-            sums.append(np.bincount(doc, log_p).tobytes())
-        return pa.table([pa.array(blocks_, pa.int64()), pa.array(ids, pa.binary()), pa.array(sums, pa.binary())], ["block", "ids", "sums"])
+            asked, doc = (row.column(x)[0].as_py() for x in ("pairs", "docs"))
+            if asked is None:  # sums that were complete where the text was read
+                sums.append(doc)
+                continue
+            asked, doc = risen(asked), unpacked(doc).astype(np.int64)
+            at = np.minimum(np.searchsorted(keys, asked), max(len(keys) - 1, 0))
+            seen = keys[at] == asked if len(keys) else np.zeros(len(asked), bool)
+            if kind == PAIR:
+                context, symbol = (asked >> U(ID_BITS)).astype(np.int64), (asked & U((1 << ID_BITS) - 1)).astype(np.int64)
+                found = c.log_weight[context] + k.log_p[symbol]
+                n = values[at[seen]]
+                found[seen] = np.log10(n * factor_of(n, c.factor)) - c.log_total[context[seen]]
+                columns = [found]
+            elif kind == WORD:
+                found = np.tile([np.log10(k.unseen), k.smoothed(0)], (len(asked), 1))
+                found[seen] = values[at[seen]]
+                columns = [*found.T, seen]
+            else:
+                found = np.zeros(len(asked))
+                found[seen] = values[at[seen], 0]
+                columns = [found]
+            sums.append(b"".join(np.bincount(doc, x).tobytes() for x in columns))
+        return pa.table([events.column("block"), events.column("ids"), pa.array(sums, pa.binary())], ["block", "ids", "sums"])
 
     def total(group: pa.Table) -> pa.Table:
-        ids = np.concatenate([unpacked(x.as_py()).view(np.int64) for x in group.column("ids")])
-        own, at = np.unique(ids, return_inverse=True)
-        return pa.table({"doc_id": own, "score": np.bincount(at, np.concatenate([np.frombuffer(x.as_py()) for x in group.column("sums")]))})
+        ids = [unpacked(x.as_py()).view(np.int64) for x in group.column("ids")]
+        sums = np.zeros((4, sum(map(len, ids))))
+        at = 0
+        for own, x in zip(ids, group.column("sums")):
+            part = np.frombuffer(x.as_py()).reshape(-1, len(own))
+            sums[: len(part), at : at + len(own)] = part
+            at += len(own)
+        own, at = np.unique(np.concatenate(ids), return_inverse=True)
+        score, base, n_known, n_tokens = (np.bincount(at, x) for x in sums)
+        return pa.table({"doc_id": own, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "base": base, "score": score})
 
     events = docs.mapInArrow(send, "bucket long, pairs binary, docs binary, ids binary, block long")
     answers = events.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, "block long, ids binary, sums binary")
     # A block's sums come back together, so a text has one row however many buckets it asked.
-    return answers.groupBy("block").applyInArrow(total, "doc_id long, score double")
+    return answers.groupBy("block").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base double, score double")
 
 
 def offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -499,13 +548,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rare_pairs = stored(rare_pair_counts(train, counts, known))
     by_id, rare_contexts = contexts(table, rare_pairs, known)
     held = sc.broadcast(by_id)
-    docs = texts(docs)
-    pairs = score_pairs(docs, table, known, buckets, held).unionByName(score_rare_pairs(docs, rare_pairs, rare_contexts, known, held))
-    zero = F.lit(0).cast("long")
-    pairs = pairs.select("doc_id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "score")
+    frequent = sc.broadcast(frequent_pairs(table, known, held))
+    learned = table.unionByName(rare_table(counts, rare_pairs, rare_contexts, known, held, buckets))
     return (
-        score_words(docs, counts, rare_contexts, known, held)
-        .unionByName(pairs)
+        score_tokens(texts(docs), learned, known, buckets, held, frequent)
         .groupBy("doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),

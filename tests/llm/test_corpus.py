@@ -145,9 +145,11 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
-@pytest.mark.parametrize("vocabulary", [0, 150, 1 << 18])
-def test_backoff_equals_brute_force(docs, texts, empty, monkeypatch, vocabulary):
+@pytest.mark.parametrize(("vocabulary", "frequent"), [(0, 1 << 19), (150, 100), (1 << 18, 100), (1 << 18, 1 << 19)])
+def test_backoff_equals_brute_force(docs, texts, empty, monkeypatch, vocabulary, frequent):
     monkeypatch.setattr(backoff, "VOCABULARY", vocabulary)
+    monkeypatch.setattr(backoff, "FREQUENT", frequent)
+    monkeypatch.setattr(backoff, "BUCKET_TOKENS", 5_000)
     fold = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in words(t)] + [""]
     train = [fold(t) for i, t in enumerate(texts) if i % 5 != 1]
     single = Counter(w for t in train for w in t)
