@@ -33,6 +33,7 @@ from staylens.llm.words import blocks
 
 WINDOW = 2048
 BIN = 8  # lengths are matched in steps of so many tokens
+SHORT = 128  # up to this, lengths are matched exactly, since many pieces share a window
 DEPTH = 3  # most lengths in a fitted combination
 KNOWN_WORDS = 300_000  # words whose ids a Python worker remembers
 ENCODED = 5_000  # words that go to the tokenizer at once
@@ -164,11 +165,14 @@ def fit(combos: np.ndarray, histogram: np.ndarray, steps: int = 400) -> np.ndarr
 
 def plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """How often to fill a window with which bins, so that the bins' counts are
-    used up; the last bin fills a window alone."""
+    used up. A bin is named by its length in tokens; the last one fills a window
+    alone. The fit is for bins at whole steps; others fill what room is left."""
     total, left = len(histogram) - 1, histogram.astype(np.int64).copy()
-    combos = combinations(np.flatnonzero(left), total)
+    steps = left[::BIN]
+    combos = combinations(np.flatnonzero(steps), len(steps) - 1)
     patterns = []
-    fitted = fit(combos, left.astype(float))
+    fitted = fit(combos, steps.astype(float))
+    combos = combos * BIN
     for i in np.argsort(-fitted, kind="stable"):
         if fitted[i] < 1:
             break
@@ -212,11 +216,12 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     spark = pieces.sparkSession
     columns = pieces.columns
     kept = stored(pieces.withColumn("_row", F.monotonically_increasing_id()))
-    rows = kept.select("_row", F.ceil(F.col("length") / BIN).alias("bin"))
-    counts = rows.groupBy("bin").count().toPandas()  # window / BIN rows at most
+    step = F.least(F.ceil(F.col("length") / BIN) * BIN, F.lit(window))
+    rows = kept.select("_row", F.when(F.col("length") <= SHORT, F.col("length")).otherwise(step).alias("bin"))
+    counts = rows.groupBy("bin").count().toPandas()  # SHORT + window / BIN rows at most
     if counts.empty:
         return pieces.selectExpr(*columns, "0L AS sequence_id", "0L AS offset").limit(0)
-    histogram = np.zeros(-(-window // BIN) + 1, np.int64)
+    histogram = np.zeros(window + 1, np.int64)
     histogram[counts["bin"]] = counts["count"]
     slots = spark.createDataFrame(places(plan(histogram)))
     # Rank within the bin, numbered in salted parts so that a frequent length is no hot key.

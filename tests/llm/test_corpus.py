@@ -96,6 +96,18 @@ def test_packing_is_an_exact_round_trip(docs, texts, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [[1], [9], [33], [129], [500], [1, 2, 9, 33, 70, 129, 500, 700]])
+def test_packing_leaves_little_padding(spark, lengths):
+    length = F.element_at(F.array(*map(F.lit, lengths)), (F.col("id") % len(lengths) + 1).cast("int")).cast("long")
+    rows = packing.place_pieces(spark.range(20_000).select("id", length.alias("length"))).toPandas()
+    assert sorted(rows["id"]) == list(range(20_000))
+    filled = rows.groupby("sequence_id")["length"].sum()
+    most = max(packing.WINDOW // n * n for n in lengths)  # whole pieces of one length may leave room
+    assert filled.max() <= packing.WINDOW and filled.mean() >= 0.95 * most
+    rows = rows.sort_values(["sequence_id", "offset"])
+    assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()
+
+
 def test_repeated_spans_equal_brute_force(docs, texts, empty):
     for span in (50, 8):
         first, want = {}, {}
