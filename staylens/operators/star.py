@@ -92,9 +92,8 @@ def dim_listing(listings_clean: DataFrame, dim_nb: DataFrame) -> DataFrame:
     dropped because no listing has them are null."""
     kinds = {
         **dict.fromkeys(("host_id", "accommodates"), "bigint"),
-        **dict.fromkeys(("host_name", "property_type", "room_type", "neighbourhood_cleansed"), "string"),
+        **dict.fromkeys(("host_name", "host_is_superhost", "property_type", "room_type", "neighbourhood_cleansed"), "string"),
         **dict.fromkeys(("hosts_time_as_host_years", "bedrooms", "beds", "price_clean", "review_scores_rating"), "double"),
-        "host_is_superhost": "boolean",
     }
     absent = {c: F.lit(None).cast(t) for c, t in kinds.items() if c not in listings_clean.columns}
     base = listings_clean.withColumns(absent).select(
