@@ -157,11 +157,11 @@ def rare_column(code: str) -> Column:
     return ~F.col(code).between(0, (1 << ID_BITS) - 1)
 
 
-def pairs_of(words: Words, known: Unigrams) -> tuple[np.ndarray, np.ndarray]:
-    """The (context, symbol) pairs of a block without rare words and the text of each."""
-    context, symbol, doc = coded(words, known)
+def pairs_of(words: Words, known: Unigrams) -> np.ndarray:
+    """The (context, symbol) pairs of a block without rare words."""
+    context, symbol, _ = coded(words, known)
     short = ~(is_rare(context) | is_rare(symbol))
-    return (context[short] << U(ID_BITS)) | symbol[short], doc[short]
+    return (context[short] << U(ID_BITS)) | symbol[short]
 
 
 def pair_key(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
@@ -241,7 +241,7 @@ def pair_counts(docs: DataFrame, known, buckets) -> DataFrame:
             return bucket_batch(rows)
 
         for batch in blocks(batches):
-            held.append(pairs_of(Words(batch.column("text"), fold=True), known.value)[0])
+            held.append(pairs_of(Words(batch.column("text"), fold=True), known.value))
             size += len(held[-1])
             if size > GATHERED:
                 yield flush()
