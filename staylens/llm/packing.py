@@ -15,21 +15,21 @@ values are packed once each. Columns besides ``doc_id`` and ``text`` are ignored
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from string import punctuation
-from struct import pack
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.store import stored, texts
-from staylens.llm.words import blocks
+from staylens.llm.words import blocks, folded
 
 WINDOW = 2048
 BIN = 8  # lengths are matched in steps of so many tokens
@@ -37,6 +37,7 @@ SHORT = 128  # up to this, lengths are matched exactly, since many pieces share
 DEPTH = 3  # most lengths in a fitted combination
 KNOWN_WORDS = 300_000  # words whose ids a Python worker remembers
 ENCODED = 5_000  # words that go to the tokenizer at once
+ENCODED_BYTES = 8 << 20  # of text whose words are looked up at once
 RANK_ROWS = 100_000  # rows that one task numbers
 
 
@@ -54,7 +55,10 @@ class WordIds:
         # Byte-level models write each byte as one printable character: those
         # that are printable as themselves, the others from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.bytes = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        moved = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        small = [c for c in map(chr, range(0x180)) if c.isalpha() and c.islower()]
+        self.shown = {c: c.encode().decode("latin-1").translate(moved) for c in small}
+        self.plain = re.compile(f"[{''.join(small)}]+").fullmatch
         probe = ["letters", "été"]
         self.direct = [self.letters(w) for w in probe] == [e.ids for e in self.tokenizer.encode_batch(probe, add_special_tokens=False)]
 
@@ -62,32 +66,50 @@ class WordIds:
         """Ids of a word of small letters alone, which is one pre-token that
         normalisation leaves as it is: the merges give them at once."""
         if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.bytes)
+            word = "".join([self.shown[c] for c in word])
         return [t.id for t in self.model.tokenize(word)]
 
+    def learn(self, words: list[str], found: Iterable[list[int]]) -> None:
+        ids, ends = [], [0]
+        for own in found:
+            ids += own
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, ends, ends[1:]))
+
     def encode(self, words: list[str]) -> None:
         if self.direct:
-            plain = [w for w in words if w.isalpha() and w.islower() and max(w) < "\u0180" and is_normalized("NFC", w)]
-            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(plain, map(self.letters, plain)))
+            plain = list(filter(self.plain, words))
+            self.learn(plain, map(self.letters, plain))
             words = list(set(words) - set(plain))
         for part in (words[i : i + ENCODED] for i in range(0, len(words), ENCODED)):
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, (e.ids for e in found)))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        plain = [t if "<|" in t else t.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for t in texts]
-        split = [t.replace("\n", " ").split(" ") for t in plain]
-        new = {w for ws in split for w in ws} - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:  # what is forgotten is encoded again
-            self.known.clear()
-            new = {w for ws in split for w in ws}
+            self.learn(part, (e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each of the different ``words``."""
+        found = list(map(self.known.get, words))
+        new = {w for w, ids in zip(words, found) if ids is None}
+        if len(self.known) + len(new) > KNOWN_WORDS:  # words met again stay, others are encoded again
+            self.known = {w: ids for w, ids in zip(words, found) if ids is not None}
         # Punctuation after a word's last letter is a pre-token of its own, unless
         # it belongs to a special string such as <|endoftext|>, which is one token.
         stems = ((w, w.rstrip(punctuation)) for w in new if "<|" not in w)
         ends = {w: (stem, w[len(stem) :]) for w, stem in stems if stem != w and "a" <= stem[-1:] <= "z"}
         self.encode(list(((new - ends.keys()) | {part for w in ends.values() for part in w}) - self.known.keys()))
         self.known.update((w, self.known[stem] + self.known[tail]) for w, (stem, tail) in ends.items())
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
+        return [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and each text's count.
+        Only the different words of the texts are looked up in Python."""
+        plain = pc.if_else(pc.match_substring(texts, "<|"), texts.cast(pa.large_string()), folded(texts))
+        split = pc.split_pattern(pc.replace_substring(plain, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self.of_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        at = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
+        last = np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
+        flat = np.frombuffer(ids.buffers()[2], "<u4", at[-1]) if at[-1] else np.zeros(0, "<u4")
+        return flat, np.diff(at[last], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -101,18 +123,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window:
     ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids`` (little-endian
     unsigned 32-bit)."""
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
-    name, end = tokenizer_file.rsplit("/", 1)[-1], np.array([end_id], "<u4").tobytes()
+    name = tokenizer_file.rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(SparkFiles.get(name))
-        for batch in blocks(batches):
-            rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
-                ids += end
-                n = len(ids) // 4
-                rows += [(doc, a, min(window, n - a), n, ids[4 * a : 4 * (a + window)]) for a in range(0, n, window)]
+        for batch in blocks(batches, size=ENCODED_BYTES):
+            ids, counts = encode(batch.column("text"))
+            ids = np.insert(ids, np.cumsum(counts), end_id)
+            tokens = counts + 1
+            pieces = -(-tokens // window)
+            doc = np.repeat(np.arange(len(tokens)), pieces)
+            start = (np.arange(len(doc)) - (np.cumsum(pieces) - pieces)[doc]) * window
+            length = np.minimum(window, tokens[doc] - start)
+            at = np.concatenate(([0], 4 * np.cumsum(length))).astype(np.int32)
+            cut = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(at), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                [batch.column("doc_id").take(pa.array(doc)).cast(pa.int64()), pa.array(start), pa.array(length), pa.array(tokens[doc]), cut],
                 ["doc_id", "start", "length", "doc_tokens", "ids"],
             )
 

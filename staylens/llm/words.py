@@ -112,6 +112,16 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
     pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts, none of them null, with A to Z as small letters."""
+    texts = texts.cast(pa.large_string())
+    if not len(texts):
+        return texts
+    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = _FOLD[np.frombuffer(texts.buffers()[2], np.uint8)[at[0] : at[-1]]] if at[-1] > at[0] else b""
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at - at[0]), pa.py_buffer(data))
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's long."""
     return x.view(np.int64)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,20 @@ def test_packing_is_an_exact_round_trip(docs, texts, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_repeated_words_are_encoded_once(monkeypatch):
+    """Also when the remembered words overflow, and within one block of texts."""
+    words = packing.WordIds(tokenizer("word_bpe_49k.json"))
+    encoded, encode = [], words.encode
+    monkeypatch.setattr(words, "encode", lambda new: encoded.extend(new) or encode(new))
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
+    texts = ["One two, ONE", "", "été one\nTwo <|endoftext|>."]
+    for block in (texts, ["one four five"]):
+        ids, counts = words(pa.array(block))
+        expected = [e.ids for e in words.tokenizer.encode_batch(block, add_special_tokens=False)]
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert encoded.count("one") == 1 and encoded.count("four") == 1
+
+
 @pytest.mark.parametrize("lengths", [[1], [9], [33], [129], [500], [1, 2, 9, 33, 70, 129, 500, 700]])
 def test_packing_leaves_little_padding(spark, lengths):
     length = F.element_at(F.array(*map(F.lit, lengths)), (F.col("id") % len(lengths) + 1).cast("int")).cast("long")
