@@ -49,6 +49,18 @@ def test_stand_in_scores(spark):
     assert rows[3]["sentiment_stars"] == 4 and abs(rows[3]["sentiment_confidence"] - 0.53) < 1e-12
 
 
+def test_scoring_keeps_arrow_batches(spark):
+    """Batches are not copied into pandas, which also rounds large keys beside a null one."""
+    big = 2**60 + 1
+    cleaned = spark.createDataFrame(
+        [(big, None, None, "abc"), (None, big, dt.date(2024, 3, 5), "abcd")],
+        "review_id long, listing_key long, review_date date, comments_clean string",
+    ).coalesce(1)
+    scored = text.sentiment_inference(cleaned, text.length_stand_in_scorer)
+    assert {tuple(r)[:4] for r in scored.collect()} == {(big, None, None, "4 stars"), (None, big, dt.date(2024, 3, 5), "5 stars")}
+    assert "Pandas" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_monthly_sentiment_fills_empty_months(spark):
     joined = spark.createDataFrame(
         [(dt.date(2024, 1, 5), 1.0), (dt.date(2024, 1, 20), 0.0), (dt.date(2024, 3, 2), -1.0), (None, 1.0)],
